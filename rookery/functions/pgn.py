@@ -43,15 +43,15 @@ def tag_entries(header: Column) -> Column:
     """Tag lines as ``array<struct<key, value>>`` in file order."""
     keys = F.regexp_extract_all(header, F.lit(TAG_LINE_PATTERN), 1)
     values = F.regexp_extract_all(header, F.lit(TAG_LINE_PATTERN), 2)
-    return F.transform(keys, lambda k, i: F.struct(k.alias("key"), F.get(values, i).alias("value")))
+    return F.zip_with(keys, values, lambda k, v: F.struct(k.alias("key"), v.alias("value")))
 
 
 def last_wins(entries: Column) -> Column:
-    """Drop every tag entry whose key appears again later."""
-    return F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
-                               lambda later: later["key"] == e["key"]))
+    """Keep one entry per key, the last one, in order of last appearance."""
+    empty = F.array().cast("array<struct<key:string,value:string>>")
+    return F.aggregate(
+        entries, empty,
+        lambda acc, e: F.concat(F.filter(acc, lambda x: x["key"] != e["key"]), F.array(e)))
 
 
 def tag(tags: Column, name: str) -> Column:
@@ -75,7 +75,7 @@ def move_tokens(moves_text: Column) -> Column:
     """``array<struct<san, comment>>`` of the SAN moves in movetext order."""
     sans = F.regexp_extract_all(moves_text, F.lit(MOVE_TOKEN_PATTERN), 1)
     comments = F.regexp_extract_all(moves_text, F.lit(MOVE_TOKEN_PATTERN), 2)
-    tokens = F.transform(sans, lambda s, i: F.struct(s.alias("san"), F.get(comments, i).alias("comment")))
+    tokens = F.zip_with(sans, comments, lambda s, c: F.struct(s.alias("san"), c.alias("comment")))
     return F.filter(tokens, lambda t: t["san"] != "")
 
 
@@ -117,25 +117,37 @@ def san_destination(san: Column) -> Column:
 
 
 def resolve_mate_evals(plies: Column) -> Column:
-    """Replace mate scores ``#n`` by a numeric eval: the eval of the previous
-    ply plus 10 for a White mate (n > 0), minus 10 otherwise, so that
-    consecutive mate scores accumulate.  The input elements carry ``num``
-    (decimal eval or NULL), ``is_mate_score`` and ``mate_in``."""
-
-    def resolve(p, i):
-        before = F.slice(plies, 1, i)
-        anchor = F.array_max(F.transform(before, lambda q, t: F.when(~q["is_mate_score"], t)))
-        steps = F.aggregate(
-            F.slice(plies, anchor + 2, i - anchor), F.lit(0),
-            lambda acc, q: acc + F.when(q["mate_in"] > 0, MATE_STEP).otherwise(-MATE_STEP))
-        mate_eval = (F.get(plies, anchor)["num"] + steps).cast("decimal(9,2)")
-        return F.when(~p["is_mate_score"], p["num"]).otherwise(mate_eval)
-
-    return F.transform(plies, resolve)
+    """Resolved evals, one per ply: a number is kept; a mate score ``#n``
+    becomes the previous ply's resolved eval plus 10 when n > 0, else minus
+    10, so consecutive mate scores accumulate; NULL when there is no
+    previous eval.  Input elements carry ``num``, ``is_mate_score`` and
+    ``mate_in``.  One left-to-right fold, with the array as its argument so
+    the plies are computed once."""
+    start = F.struct(F.lit(None).cast("decimal(9,2)").alias("last"),
+                     F.array().cast("array<decimal(9,2)>").alias("out"))
+
+    def step(acc, p):
+        step_size = F.when(p["mate_in"] > 0, MATE_STEP).otherwise(-MATE_STEP)
+        value = F.when(~p["is_mate_score"], p["num"]) \
+                 .otherwise((acc["last"] + step_size).cast("decimal(9,2)"))
+        return F.struct(value.alias("last"), F.concat(acc["out"], F.array(value)).alias("out"))
+
+    return F.aggregate(plies, start, step, lambda acc: acc["out"])
+
+
+def shifted(arr: Column, by: int) -> Column:
+    """``arr`` moved ``by`` places to the right, NULL-padded, same length:
+    element i of the result is element i - by of ``arr``.  Zipping an array
+    with its shifted copy gives each element its predecessor without
+    referring to the array inside a lambda."""
+    out = arr
+    for _ in range(by):
+        out = F.array_prepend(out, F.lit(None))
+    return F.slice(out, 1, F.size(arr))
 
 
 __all__ = [
     "header_text", "movetext", "tag_entries", "last_wins", "tag", "result_label", "signed_int",
     "move_tokens", "clock_seconds", "raw_clock", "raw_eval", "san_move_type", "san_piece",
-    "san_destination", "resolve_mate_evals",
+    "san_destination", "resolve_mate_evals", "shifted",
 ]

@@ -138,14 +138,14 @@ def ply_array(record_text: Column, header: Column) -> Column:
 
 
 def finish_plies(scored: Column, evals: Column) -> Column:
-    def build(p, i):
+    def build(p, e):
         san = p["san"]
         return F.struct(
-            i.alias("ply"),
-            F.when(i % 2 == 0, F.lit("White")).otherwise(F.lit("Black")).alias("color"),
+            F.lit(0).alias("ply"),
+            F.lit("").alias("color"),
             san.alias("san"),
             p["clock"].alias("clock"),
-            F.get(evals, i).alias("eval"),
+            e.alias("eval"),
             p["mate_in"].alias("mate_in"),
             pgn.san_move_type(san).alias("move_type"),
             pgn.san_piece(san).alias("piece"),
@@ -154,7 +154,12 @@ def finish_plies(scored: Column, evals: Column) -> Column:
             san.contains("+").alias("is_check"),
             san.contains("#").alias("is_mate"),
         )
-    return F.transform(scored, build)
+
+    def number(p, i):
+        color = F.when(i % 2 == 0, F.lit("White")).otherwise(F.lit("Black"))
+        return p.withField("ply", i).withField("color", color)
+
+    return F.transform(F.zip_with(scored, evals, build), number)
 
 
 def bronze_games(records: DataFrame) -> DataFrame:
@@ -197,17 +202,13 @@ def initial_games(records: DataFrame) -> DataFrame:
                         pgn.raw_eval(tok["comment"]).alias("eval"),
                         pgn.raw_clock(tok["comment"]).alias("clock"))
 
-    pair_count = F.ceil(F.size(tokens) / 2).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), pair_count - 1),
-        lambda k: F.struct(
-            (k + 1).alias("move_number"),
-            side(F.get(tokens, k * 2)).alias("white"),
-            F.when(k * 2 + 1 < F.size(tokens), side(F.get(tokens, k * 2 + 1))).alias("black"),
-        ))
-    pairs = F.when(pair_count > 0, pairs).otherwise(F.array().cast(
-        "array<struct<move_number:int,white:struct<san:string,eval:string,clock:string>,"
-        "black:struct<san:string,eval:string,clock:string>>>"))
+    whites = F.filter(tokens, lambda tok, i: i % 2 == 0)
+    blacks = F.filter(tokens, lambda tok, i: i % 2 == 1)
+    paired = F.zip_with(whites, blacks, lambda w, b: F.struct(
+        F.lit(0).alias("move_number"),
+        side(w).alias("white"),
+        F.when(b.isNotNull(), side(b)).alias("black")))
+    pairs = F.transform(paired, lambda p, i: p.withField("move_number", i + 1))
     kept = F.filter(pairs, lambda p: p["white"]["eval"].isNotNull())
     return games.select(
         "game_id",
