@@ -23,7 +23,7 @@ def side_outcome(result: Column, color: str) -> Column:
             .otherwise(F.lit(DRAW)))
 
 
-def _side(color: str, extra: dict[str, Column] | None = None) -> Column:
+def side_struct(color: str, extra: dict[str, Column] | None = None) -> Column:
     me, them = ("white", "black") if color == "White" else ("black", "white")
     fields = [
         F.lit(color).alias("color"),
@@ -41,7 +41,7 @@ def _side(color: str, extra: dict[str, Column] | None = None) -> Column:
 def player_games(bronze: DataFrame) -> DataFrame:
     """Two rows per game, one per side, with rating, rating change and the
     side's outcome; an unfinished or unknown result is a draw for both."""
-    sides = F.array(_side("White"), _side("Black"))
+    sides = F.array(side_struct("White"), side_struct("Black"))
     return bronze.select("game_id", "start_ts", "game_type", "opening", F.inline(sides)).select(
         "game_id", "color", "player", "opponent", "start_ts", "game_type", "opening",
         "rating", "rating_change", "outcome")
@@ -57,8 +57,8 @@ def piece_scores(bronze: DataFrame) -> DataFrame:
     outcome, the piece's counters and its weighted score."""
     plies = annotate_plies(F.col("plies"))
     sides = F.array(
-        _side("White", {"pieces": piece_stats(plies, "White")}),
-        _side("Black", {"pieces": piece_stats(plies, "Black")}))
+        side_struct("White", {"pieces": piece_stats(plies, "White")}),
+        side_struct("Black", {"pieces": piece_stats(plies, "Black")}))
     per_side = bronze.select("game_id", "start_ts", F.inline(sides))
     rows = per_side.select("game_id", "start_ts", "color", "player", "outcome", F.inline("pieces"))
     return rows.select(
