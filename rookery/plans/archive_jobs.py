@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.operators import ingest, players, silver
+from rookery.operators import archive_checks, ingest, players, silver
 from rookery.plans.layers import materialized
 from rookery.session import output_path
 from rookery.sources import archive
@@ -152,3 +152,16 @@ def opening_name_words(spark: SparkSession, root: str) -> DataFrame:
     words = games.select(F.explode(F.split(F.trim(F.col("opening")), r"\s+")).alias("word"))
     return (words.filter(F.col("word") != "")
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def archive_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Problems found per archive record, written to the quarantine output."""
+    problems = archive_checks.archive_problems(records(spark, root))
+    path = output_path(spark, "quarantine", "pgn_records")
+    problems.write.mode("overwrite").parquet(path)
+    return spark.read.schema(problems.schema).parquet(path)
+
+
+def duplicate_archive_games(spark: SparkSession, root: str) -> DataFrame:
+    """Games stored more than once, with their files and whether copies match."""
+    return archive_checks.duplicate_games(records(spark, root))
