@@ -143,29 +143,38 @@ def latest_records(changes: DataFrame) -> DataFrame:
     return latest.select("index", "game_id", "r.msg_id", "r.publish_ts", "r.termination_type")
 
 
+# A NULL is written as \N and an empty string as "", so both survive the
+# round trip (a text field holding exactly \N would read back as NULL).
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
-def game_records_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Write decoded games as CSV and JSON record files, read them back as
-    streams of files with the same schema, and return what was read."""
-    games = decode_game_feed(read_table(spark, root, "game_feed")).select(*FLAT_COLUMNS)
-    out = fresh_path(spark, "streams", "game_records_roundtrip")
-    games.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out}/csv")
-    games.write.mode("overwrite").options(**JSON_OPTIONS).json(f"{out}/json")
+def records_roundtrip(games: DataFrame, folder: str) -> DataFrame:
+    """Write ``games`` as CSV and as JSON record files under ``folder``,
+    read each back as a stream of files with the same schema, and return
+    the rows read, labelled by format."""
+    spark = games.sparkSession
+    columns = games.columns
+    games.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{folder}/csv")
+    games.write.mode("overwrite").options(**JSON_OPTIONS).json(f"{folder}/json")
     parts = []
     for fmt, options in (("csv", CSV_OPTIONS), ("json", JSON_OPTIONS)):
         stream = spark.readStream.schema(games.schema).options(**options).format(fmt) \
-            .load(f"{out}/{fmt}")
-        run_to_files(stream, f"{out}/read_{fmt}", f"{out}/checkpoint_{fmt}")
-        parts.append(spark.read.schema(games.schema).parquet(f"{out}/read_{fmt}")
-                     .select(F.lit(fmt).alias("format"), *FLAT_COLUMNS))
+            .load(f"{folder}/{fmt}")
+        run_to_files(stream, f"{folder}/read_{fmt}", f"{folder}/checkpoint_{fmt}")
+        parts.append(spark.read.schema(games.schema).parquet(f"{folder}/read_{fmt}")
+                     .select(F.lit(fmt).alias("format"), *columns))
     return parts[0].unionByName(parts[1])
+
+
+def game_records_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Round-trip the decoded games' flat columns through CSV and JSON files."""
+    games = decode_game_feed(read_table(spark, root, "game_feed")).select(*FLAT_COLUMNS)
+    return records_roundtrip(games, fresh_path(spark, "streams", "game_records_roundtrip"))

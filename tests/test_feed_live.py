@@ -81,3 +81,18 @@ def test_feed_tables_decode_on_odd_rows(spark, odd_root):
     games = decode_game_feed(raw)
     assert games.count() == games.select("game_id").distinct().count()
     assert parse_game_feed(raw).filter("reject_reason is not null").count() > 0
+
+
+def test_records_roundtrip_keeps_awkward_values(spark, tmp_path):
+    from rookery.streaming.feed_streams import records_roundtrip
+    # Made-up player names for the test: empty, quoted, multi-line, Unicode, NULL.
+    rows = [("g1", "blitz", True, "", 1, 'say "hi", ok', None, None, "", T0),
+            ("g2", None, None, "line\nbreak", None, "Ünïcødé ♞", 2, "x,y", None, None)]
+    games = spark.createDataFrame(rows, "game_id string, game_type string, rated boolean, "
+                                        "white string, white_rating int, black string, "
+                                        "black_rating int, winner_name string, "
+                                        "termination_type string, ts timestamp")
+    back = records_roundtrip(games, str(tmp_path / "rt"))
+    for fmt in ("csv", "json"):
+        got = back.filter(F.col("format") == fmt).drop("format")
+        assert got.exceptAll(games).count() == 0 and games.exceptAll(got).count() == 0, fmt
