@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rookery.functions.chess import WHITE_WON, BLACK_WON, day_period, piece_score
 from rookery.functions.time import utc_hour
-from rookery.operators.silver import COUNTERS, annotate_plies, piece_stats
+from rookery.functions.chess import QUALITIES
+from rookery.operators.silver import COUNTERS, annotate_plies
 
 WIN, LOSS, DRAW = "Win", "Loss", "Draw"
 
@@ -54,13 +55,25 @@ def game_day_periods(bronze: DataFrame) -> DataFrame:
 
 def piece_scores(bronze: DataFrame) -> DataFrame:
     """One row per game, colour and piece moved, with the side's player and
-    outcome, the piece's counters and its weighted score."""
-    plies = annotate_plies(F.col("plies"))
-    sides = F.array(
-        side_struct("White", {"pieces": piece_stats(plies, "White")}),
-        side_struct("Black", {"pieces": piece_stats(plies, "Black")}))
-    per_side = bronze.select("game_id", "start_ts", F.inline(sides))
-    rows = per_side.select("game_id", "start_ts", "color", "player", "outcome", F.inline("pieces"))
-    return rows.select(
+    outcome, the piece's counters and its weighted score.
+
+    Plies are exploded and counted with a hash aggregate; the side's player,
+    outcome and start time ride in the grouping key (they are fixed per game
+    and colour), so no join is needed, and since a game's plies sit in one
+    partition the partial aggregate collapses them before the shuffle.
+    """
+    sides = F.array(side_struct("White"), side_struct("Black"))
+    per_side = bronze.select("game_id", "start_ts", annotate_plies(F.col("plies")).alias("plies"),
+                             F.inline(sides))
+    plies = per_side.select("game_id", "start_ts", "color", "player", "outcome",
+                            F.explode(F.filter("plies", lambda p: p["color"] == F.col("color")))
+                            .alias("p"))
+    counts = plies.groupBy("game_id", "color", F.col("p.piece").alias("piece"), "player",
+                           "outcome", "start_ts").agg(
+        F.count(F.lit(1)).alias("moves"),
+        *[F.count(F.when(F.col("p.quality") == q, 1)).alias(q.lower()) for q in QUALITIES],
+        F.count(F.when(F.col("p.is_capture"), 1)).alias("captures"),
+        F.count(F.when(F.col("p.is_check"), 1)).alias("checks"))
+    return counts.select(
         "game_id", "color", "piece", "player", "outcome", *COUNTERS,
         piece_score(F.col).alias("score"), "start_ts")

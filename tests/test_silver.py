@@ -52,3 +52,13 @@ def test_time_stats_equal_window_formulation(spark, odd_root):
                                     F.col("white_time_played") + F.col("black_time_played"))
     got = silver.game_time_stats(bronze)
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_piece_scores_match_piece_stats(spark, odd_root):
+    from rookery.operators.players import piece_scores
+    bronze = _bronze(spark, odd_root)
+    scores = piece_scores(bronze).select("game_id", "color", "piece", "moves", "best", "great",
+                                         "good", "inaccuracy", "mistake", "blunder", "captures",
+                                         "checks")
+    stats = silver.game_piece_stats(bronze)
+    assert scores.exceptAll(stats).count() == 0 and stats.exceptAll(scores).count() == 0
