@@ -15,7 +15,7 @@ from rookery.operators import archive_checks, ingest, players, silver
 from rookery.plans.layers import materialized
 from rookery.session import output_path
 from rookery.sources import archive
-from rookery.sources.lake import read_layer, read_table, write_layer
+from rookery.sources.lake import read_table
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,8 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def land_raw_archive(spark: SparkSession, root: str) -> DataFrame:
     """Land the export files as text and check every line arrived."""
-    return archive.land_raw_archive(lines(spark, root), output_path(spark, "raw", "pgn"))
+    landed = archive.land_raw_archive(lines(spark, root), output_path(spark, "raw", "pgn"))
+    return landed.checkpoint(eager=True)
 
 
 def pgn_game_records(spark: SparkSession, root: str) -> DataFrame:
@@ -66,10 +67,9 @@ def game_plies(spark: SparkSession, root: str) -> DataFrame:
 
 def initial_games(spark: SparkSession, root: str) -> DataFrame:
     """The lighter ingest, stored partitioned by the UTCDate text."""
-    df = ingest.initial_games(records(spark, root))
-    path = output_path(spark, "initial_transformed_data")
-    write_layer(df, path, ["partition_date"], ["game_id"])
-    return read_layer(spark, path, df.schema).select(*df.columns)
+    return materialized(spark, "initial_transformed_data", [f"{root}/pgn_lines.parquet"],
+                        lambda: ingest.initial_games(records(spark, root)),
+                        ["partition_date"], ["game_id"])
 
 
 def rating_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -77,28 +77,25 @@ def rating_bands(spark: SparkSession, root: str) -> DataFrame:
     return silver.rating_bands(bronze(spark, root))
 
 
-def build_silver_daily(spark: SparkSession, root: str) -> str:
-    """Write the daily silver layer partitioned by year/month/day; return its path."""
-    df = silver.silver_daily(bronze(spark, root))
-    path = output_path(spark, "day_partition")
-    write_layer(df, path, ["year", "month", "day"], ["game_type", "opening"])
-    return path
+def silver_daily_layer(spark: SparkSession, root: str) -> DataFrame:
+    """The daily silver layer, stored partitioned by year/month/day."""
+    return materialized(spark, "day_partition", [f"{root}/pgn_lines.parquet"],
+                        lambda: silver.silver_daily(bronze(spark, root)),
+                        ["year", "month", "day"], ["game_type", "opening"])
 
 
 def silver_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily silver table, written partitioned and read back."""
-    path = build_silver_daily(spark, root)
-    return read_layer(spark, path, silver.silver_daily(bronze(spark, root)).schema).select(
+    return silver_daily_layer(spark, root).select(
         "game_date", "year", "month", "day", "opening", "eco", "game_type", "elo_category",
         "rated", "white_win", "black_win", "draw")
 
 
 def silver_games(spark: SparkSession, root: str) -> DataFrame:
-    """The per-game silver table, written partitioned by game type."""
-    df = silver.silver_games(bronze(spark, root))
-    path = output_path(spark, "game_type_partition")
-    write_layer(df, path, ["game_type"], ["game_id"])
-    return read_layer(spark, path, df.schema).select(*df.columns)
+    """The per-game silver table, stored partitioned by game type."""
+    df = materialized(spark, "game_type_partition", [f"{root}/pgn_lines.parquet"],
+                      lambda: silver.silver_games(bronze(spark, root)), ["game_type"], ["game_id"])
+    return df.select(*silver.silver_games(bronze(spark, root)).columns)
 
 
 def ply_eval_swings(spark: SparkSession, root: str) -> DataFrame:
@@ -157,9 +154,8 @@ def opening_name_words(spark: SparkSession, root: str) -> DataFrame:
 def archive_validation(spark: SparkSession, root: str) -> DataFrame:
     """Problems found per archive record, written to the quarantine output."""
     problems = archive_checks.archive_problems(records(spark, root))
-    path = output_path(spark, "quarantine", "pgn_records")
-    problems.write.mode("overwrite").parquet(path)
-    return spark.read.schema(problems.schema).parquet(path)
+    problems.write.mode("overwrite").parquet(output_path(spark, "quarantine", "pgn_records"))
+    return problems
 
 
 def duplicate_archive_games(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.session import output_path
+from rookery.sources.lake import read_layer, write_layer
 
 
 def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -38,10 +39,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialized(spark: SparkSession, name: str, sources: Sequence[str],
-                 build: Callable[[], DataFrame]) -> DataFrame:
+                 build: Callable[[], DataFrame], partition_by: Sequence[str] = (),
+                 spread_by: Sequence[str] = ()) -> DataFrame:
     """Read layer ``name`` built from ``sources``; build and write it first
-    if no layer exists for the sources' current fingerprint."""
+    (partitioned by ``partition_by``) if no layer exists for the sources'
+    current fingerprint.  A stored layer is never rewritten in place, so
+    DataFrames reading it stay valid."""
     path = output_path(spark, "layers", name, _fingerprint(spark, sources))
     if not _exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
+        df = build()
+        write_layer(df, path, partition_by, spread_by)
+        return read_layer(spark, path, df.schema).select(*df.columns)
     return spark.read.parquet(path)

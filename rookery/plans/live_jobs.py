@@ -50,14 +50,11 @@ def order_live_moves(spark: SparkSession, root: str,
     """On-time moves in order with their previous position; late moves go
     to their own output."""
     ordered = live.order_live_moves(moves(spark, root), delay_seconds)
-    path = output_path(spark, "live", "ordered_moves")
-    ordered.write.mode("overwrite").partitionBy("is_late").parquet(path)
-    on_time = spark.read.parquet(f"{path}/is_late=false").withColumn("is_late", F.lit(False))
-    late_path = output_path(spark, "live", "late_moves")
-    spark.read.parquet(f"{path}/is_late=true").write.mode("overwrite").parquet(late_path)
-    late = spark.read.parquet(late_path).withColumn("is_late", F.lit(True))
-    cols = ["game_id", "event_ts", "fen", "lm", "prev_fen", "seq", "is_late"]
-    return on_time.select(*cols).unionByName(late.select(*cols))
+    ordered.filter(~F.col("is_late")).write.mode("overwrite").parquet(
+        output_path(spark, "live", "ordered_moves"))
+    ordered.filter(F.col("is_late")).write.mode("overwrite").parquet(
+        output_path(spark, "live", "late_moves"))
+    return ordered
 
 
 def on_time_moves(spark: SparkSession, root: str) -> DataFrame:

@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 from rookery.functions.chess import game_style
 from rookery.operators import reports, silver
 from rookery.operators.players import side_struct, piece_scores as piece_score_rows, player_games
-from rookery.plans.archive_jobs import bronze, build_silver_daily, records
+from rookery.plans.archive_jobs import bronze, records, silver_daily_layer
 from rookery.operators import ingest
 from rookery.session import output_path
-from rookery.sources.lake import write_layer, write_report
+from rookery.sources.lake import write_report
 
 DAY_WINDOW = 5
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Replace report ``name`` and return it as stored."""
-    return write_report(df, output_path(spark, "reports", name))
+    """Replace report ``name`` in the report store and return the report's
+    plan (over stored layers, so it stays valid when the report is
+    replaced again)."""
+    write_report(df, output_path(spark, "reports", name))
+    return df
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
@@ -40,8 +43,7 @@ def recent_daily(spark: SparkSession, root: str, n: int = DAY_WINDOW) -> tuple[D
     """The daily layer's rows of the ``n`` days ending at the latest game
     day, read with partition pruning, and the days in that window that hold
     games."""
-    path = build_silver_daily(spark, root)
-    layer = spark.read.parquet(path)
+    layer = silver_daily_layer(spark, root)
     day = F.make_date("year", "month", "day")
     end = layer.agg(F.max(day)).first()[0]
     if end is None:
@@ -198,7 +200,3 @@ def piece_score_table(spark: SparkSession, root: str) -> DataFrame:
     return piece_score_rows(bronze(spark, root))
 
 
-def write_silver_layers(spark: SparkSession, root: str) -> None:
-    build_silver_daily(spark, root)
-    games = silver.silver_games(bronze(spark, root))
-    write_layer(games, output_path(spark, "game_type_partition"), ["game_type"], ["game_id"])

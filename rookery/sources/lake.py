@@ -44,7 +44,6 @@ def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_report(df: DataFrame, path: str, fmt: str = REPORT_FORMAT) -> DataFrame:
-    """Replace the report at ``path`` and return it as read back."""
+def write_report(df: DataFrame, path: str, fmt: str = REPORT_FORMAT) -> None:
+    """Replace the report at ``path``."""
     df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
