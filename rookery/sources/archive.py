@@ -129,3 +129,24 @@ def _flatten_partition_folders(spark: SparkSession, target: str, column: str) ->
         fs.delete(status.getPath(), True)
 
 
+
+
+# The same records stated in SQL (DuckDB dialect) over the view pgn_lines:
+# each line belongs to the latest record start at or before it in its file.
+GAME_RECORDS_SQL = r"""
+WITH cleaned AS (
+  SELECT file_name, line_id,
+         regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS line
+  FROM pgn_lines
+), owned AS (
+  SELECT *, max(CASE WHEN starts_with(line, '[Event ') THEN line_id END)
+              OVER (PARTITION BY file_name ORDER BY line_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS first_line_id
+  FROM cleaned
+)
+SELECT file_name, first_line_id, CAST(count(*) AS INTEGER) AS line_count,
+       regexp_replace(string_agg(line, chr(10) ORDER BY line_id), '(\n[ \t]*)+$', '') AS record_text
+FROM owned
+WHERE first_line_id IS NOT NULL
+GROUP BY file_name, first_line_id
+"""

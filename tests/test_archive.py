@@ -59,3 +59,15 @@ def test_records_on_odd_archive_cover_every_event_line(spark, odd_root):
     starts = lines.filter("regexp_replace(line, '^\\uFEFF', '') like '[Event %'").count()
     assert records.count() == starts
     assert records.filter("record_text not like '[Event %'").count() == 0
+
+
+def test_records_equal_sql_statement(spark, odd_root):
+    import duckdb
+
+    from rookery.sources.archive import GAME_RECORDS_SQL
+    path = f"{odd_root}/pgn_lines.parquet"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW pgn_lines AS SELECT * FROM read_parquet('{path}')")
+    expected = sorted(tuple(r) for r in con.execute(GAME_RECORDS_SQL).fetchall())
+    got = sorted(tuple(r) for r in game_records(spark.read.parquet(path), 50).collect())
+    assert got == expected
