@@ -36,6 +36,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COUNTED_FRAGMENTS = 8
 CENTRAL_ROUNDS = 2
+CROWD = 50
 
 
 def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -150,40 +151,46 @@ def _sizes_fit(percent: int):
 
 
 def _links(cuts: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that connect all sets joined by similar pairs."""
-    keyed = cuts.select("set_key", "n", F.explode("keys").alias("key"))
+    """Links between sets that connect all sets joined by similar pairs.
+
+    Keys that more than ``CROWD`` sets share are first worked through from a
+    few central sets.  Then all pairs that share a key and aren't connected
+    yet are compared.
+    """
+    keyed = cuts.select("set_key", F.col("n").cast("int"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     keyed = stored(keyed.join(shared, "key"))
     pieces = cuts.select("set_key", "n", F.posexplode("pieces").alias("fragment", "grams"))
-    weight = keyed.groupBy("set_key").agg(F.sum("sets").alias("weight"))
-    open_keys = keyed.join(weight, "set_key").withColumn("label", F.col("set_key"))
-    links = None
-    for turn in range(CENTRAL_ROUNDS + 1):
-        if turn < CENTRAL_ROUNDS:
-            rank = F.col("weight") if turn == 0 else F.xxhash64("set_key", F.lit(turn))
-            centre = open_keys.groupBy("key").agg(
-                F.max(F.struct(rank.alias("rank"), "set_key", "n", "label")).alias("c")).select(
-                "key", F.col("c.set_key").alias("set_2"), F.col("c.n").alias("n_2"),
-                F.col("c.label").alias("label_2"))
-        else:
-            centre = open_keys.select("key", F.col("set_key").alias("set_2"), F.col("n").alias("n_2"),
-                                      F.col("label").alias("label_2"))
-        pairs = (open_keys.join(centre, "key")
-                 .where((F.col("label") != F.col("label_2")) & _sizes_fit(percent)
-                        & (F.lit(turn < CENTRAL_ROUNDS) | (F.col("set_key") < F.col("set_2"))))
-                 .select(F.least("set_key", "set_2").alias("a"), F.greatest("set_key", "set_2").alias("b"))
-                 .distinct())
+    crowded = keyed.where(F.col("sets") > CROWD)
+    weight = crowded.groupBy("set_key").agg(F.sum("sets").alias("weight"))
+    crowded = stored(crowded.join(weight, "set_key").withColumn("label", F.col("set_key")))
+    links = label = None
+    for turn in range(CENTRAL_ROUNDS if not crowded.isEmpty() else 0):
+        rank = F.col("weight") if turn == 0 else F.xxhash64("set_key", F.lit(turn))
+        centre = crowded.groupBy("key").agg(
+            F.max(F.struct(rank.alias("rank"), "set_key", "n", "label")).alias("c")).select(
+            "key", F.col("c.set_key").alias("set_2"), F.col("c.n").alias("n_2"), F.col("c.label").alias("label_2"))
+        pairs = (crowded.join(centre, "key").where((F.col("label") != F.col("label_2")) & _sizes_fit(percent))
+                 .select(F.least("set_key", "set_2").alias("a"), F.greatest("set_key", "set_2").alias("b")).distinct())
         found = stored(_similar(pairs, pieces, percent))
         links = found if links is None else links.unionByName(found)
-        if turn == CENTRAL_ROUNDS:
-            return links
-        label = connected_components(links).select(
-            F.col("node").alias("set_key"), F.col("component").alias("new_label"))
-        open_keys = (open_keys.join(label, "set_key", "left")
-                     .withColumn("label", F.coalesce("new_label", "set_key")).drop("new_label"))
-        mixed = open_keys.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-        open_keys = stored(open_keys.join(mixed.select("key"), "key"))
-    return links
+        label = stored(connected_components(links).select(
+            F.col("node").alias("set_key"), F.col("component").alias("label")))
+        crowded = stored(crowded.drop("label").join(label, "set_key", "left").withColumn(
+            "label", F.coalesce("label", "set_key")))
+    if label is not None:
+        keyed = keyed.join(label, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
+        mixed = keyed.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
+        keyed = keyed.join(mixed.select("key"), "key")
+    else:
+        keyed = keyed.withColumn("label", F.col("set_key"))
+    keyed = keyed.select("key", "set_key", "n", "label")
+    other = keyed.select("key", F.col("set_key").alias("set_2"), F.col("n").alias("n_2"), F.col("label").alias("label_2"))
+    pairs = (keyed.join(other, "key")
+             .where((F.col("set_key") < F.col("set_2")) & (F.col("label") != F.col("label_2")) & _sizes_fit(percent))
+             .select(F.col("set_key").alias("a"), F.col("set_2").alias("b")).distinct())
+    found = stored(_similar(pairs, pieces, percent))
+    return found if links is None else links.unionByName(found)
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
@@ -210,10 +217,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
                        .where(F.coalesce("alone", F.lit(0)) * 100 <= F.col("n") * (100 - percent))
                        .where("doc_id is not null").select("doc_id", "set_key"))
     chosen = small_side(open_sets, open_sets.count())
-    cuts = stored(texts.join(chosen, "doc_id").mapInArrow(
+    cuts = stored(texts.join(chosen, "doc_id").dropDuplicates(["set_key"]).mapInArrow(
         _cut(width, percent),
-        "doc_id long, set_key long, n long, keys array<long>, pieces array<array<long>>")
-        .dropDuplicates(["set_key"]))
+        "doc_id long, set_key long, n long, keys array<long>, pieces array<array<long>>"))
     groups = connected_components(_links(cuts, percent)).select(
         F.col("node").alias("set_key"), "component")
     named = sets.select("set_key", "doc_id").join(groups, "set_key", "left").withColumn(
