@@ -26,6 +26,8 @@ END_ID = 1
 CACHED_CHUNKS = 300_000
 PIECE_COLUMNS = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
+PROBES = ("Probe", "reading", "X", "Unbelievably", "qzxv")
+_PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
 _BLANK = re.compile(r"[ \t\n\r]+")
 
 
@@ -40,12 +42,33 @@ class TokenBytes:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
     The tokenizer drops white space and never joins what it separates, so each
-    chunk between blanks is encoded once and remembered.
+    chunk between blanks is encoded once and remembered.  If it also lower-cases
+    and parts words from marks, which is tried out first, plain ASCII words go
+    straight to its merge rules; that takes a third of the time.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[str, bytes] = {"": b""}
+        self._direct = all(self._word(w.lower()) + self._full(["."])[0] == self._full([w + "."])[0] for w in PROBES)
+
+    def _word(self, word: str) -> bytes:
+        return np.array([t.id for t in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
+
+    def _full(self, chunks: list[str]) -> list[bytes]:
+        return [np.array(code.ids, "<u4").tobytes()
+                for code in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    def _learn(self, chunks: set[str]) -> None:
+        known = self._known
+        plain = {c: m for c in chunks if (m := _PLAIN.fullmatch(c))} if self._direct else {}
+        rest = list((chunks - plain.keys()) | ({m[2] for m in plain.values()} - known.keys()))
+        known.update(zip(rest, self._full(rest), strict=True))
+        for chunk, m in plain.items():
+            word = m[1].lower()
+            if word not in known:
+                known[word] = self._word(word)
+            known[chunk] = known[word] + known[m[2]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_BLANK.split(t) for t in texts]
@@ -53,9 +76,7 @@ class TokenBytes:
         if len(known) > CACHED_CHUNKS:
             known.clear()
             known[""] = b""
-        new = list({c for chunks in split for c in chunks if c not in known})
-        for chunk, code in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[chunk] = np.array(code.ids, "<u4").tobytes()
+        self._learn({c for chunks in split for c in chunks if c not in known})
         return [b"".join([known[c] for c in chunks]) for chunks in split]
 
 
