@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rookery.functions.chess import PGN_RESULTS, piece_from_letter
 
 # The tag section: leading lines that are blank or start with "[".
-HEADER_PATTERN = r"\A(?:(?:[ \t]*|\[[^\n]*)(?:\n|\z))*"
+HEADER_PATTERN = r"\A(?:(?:[ \t]*|\[[^\n]*)(?:\n|\z))*+"
 # One tag line: [Key "Value"], the value holding no double quote.
 TAG_LINE_PATTERN = r'(?m)^\[([A-Za-z0-9_]+) "([^"\n]*)"\]$'
 # Movetext tokens: a stray comment (skipped), or a SAN move with optional

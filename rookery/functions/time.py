@@ -33,8 +33,9 @@ def parse_pgn_datetime(date_text: Column, time_text: Column) -> Column:
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 text such as ``2025-03-04T01:40:26.277000Z`` as a timestamp;
-    NULL when unparsable."""
-    return text.try_cast("timestamp")
+    NULL when unparsable.  Text without an offset is in UTC."""
+    zoned = F.when(text.rlike(r"T[0-9:.]+$"), F.concat(text, F.lit("Z"))).otherwise(text)
+    return zoned.try_cast("timestamp")
 
 
 def day_chunk(ts: Column, tiebreak: Column) -> Column:

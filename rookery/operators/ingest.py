@@ -130,7 +130,7 @@ def ply_array(record_text: Column, header: Column) -> Column:
         b["clock"].alias("clock"),
         F.coalesce(b["_eval_text"].startswith("#"), F.lit(False)).alias("is_mate_score"),
         F.when(b["_eval_text"].startswith("#"),
-               F.substring(b["_eval_text"], 2, 16).try_cast("int")).alias("mate_in"),
+               F.substr(b["_eval_text"], F.lit(2)).try_cast("int")).alias("mate_in"),
         F.when(~b["_eval_text"].startswith("#"),
                b["_eval_text"].try_cast("decimal(9,2)")).alias("num"),
     ))

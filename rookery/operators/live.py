@@ -65,7 +65,7 @@ def mover(fen: Column) -> Column:
 def piece_on(fen: Column, square: Column) -> Column:
     """Piece name on ``square`` (e.g. ``e4``) of the FEN board, NULL if empty."""
     file_index = F.ascii(F.substring(square, 1, 1)) - F.ascii(F.lit("a")) + 1
-    rank = F.substring(square, 2, 1).cast("int")
+    rank = F.substring(square, 2, 1).try_cast("int")
     row = F.get(F.split(F.get(F.split(fen, " "), 0), "/"), F.lit(8) - rank)
     for digit in range(8, 0, -1):
         row = F.regexp_replace(row, str(digit), " " * digit)
@@ -88,7 +88,7 @@ def with_values(on_time: DataFrame, values: DataFrame) -> DataFrame:
 
 def live_square_control(on_time: DataFrame) -> DataFrame:
     moves = on_time.select("game_id", mover(F.col("fen")).alias("color"),
-                           F.substring(F.col("lm"), -2, 2).alias("square"))
+                           F.substring(F.col("lm"), 3, 2).alias("square"))
     visits = moves.groupBy("game_id", "color", "square").agg(F.count(F.lit(1)).alias("visits"))
     per_side = Window.partitionBy("game_id", "color")
     return visits.withColumn("share", F.col("visits") * 100.0 / F.sum("visits").over(per_side))
@@ -129,7 +129,7 @@ def live_piece_quality(valued: DataFrame) -> DataFrame:
     swing = eval_swing(F.col("value"), F.col("prev_value"), F.col("color"))
     moves = valued.select(
         "game_id", "color",
-        piece_on(F.col("fen"), F.substring(F.col("lm"), -2, 2)).alias("piece"),
+        piece_on(F.col("fen"), F.substring(F.col("lm"), 3, 2)).alias("piece"),
         swing.alias("swing"))
     moves = moves.withColumn("quality", move_quality(F.col("swing")))
     agg = moves.groupBy("game_id", "color", "piece").agg(

@@ -101,7 +101,7 @@ def opening_popularity_trend(daily: DataFrame, days: Sequence) -> DataFrame:
         F.sum("draw").alias("draw"))
     tops = daily_top_openings(daily).select("opening").distinct()
     grid = tops.select("opening", F.explode(F.array(*[F.lit(d) for d in days])).alias("game_date"))
-    joined = F.broadcast(grid).alias("g").join(
+    joined = grid.alias("g").join(
         facts.alias("f"),
         F.col("g.opening").eqNullSafe(F.col("f.opening"))
         & (F.col("g.game_date") == F.col("f.game_date")), "left")

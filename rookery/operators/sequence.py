@@ -103,7 +103,9 @@ def sequence_scan(
             .alias("_c_tail"))
     carry = summary.select(_KEY, _CHUNK, *carry_cols)
 
-    out = local.join(carry, [_KEY, _CHUNK], "inner")
+    carry = carry.withColumnsRenamed({_KEY: "_c_key", _CHUNK: "_c_chunk"})
+    out = local.join(carry, F.col(_KEY).eqNullSafe(F.col("_c_key"))
+                     & F.col(_CHUNK).eqNullSafe(F.col("_c_chunk")), "inner")
     lrn = F.col(_LRN)
     result_cols = []
     if seq:

@@ -18,6 +18,10 @@ from rookery.session import output_path
 from rookery.sources.lake import read_layer, write_layer
 
 
+# Raise this when a layer's rows change for the same source.
+LAYER_VERSION = 2
+
+
 def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -45,9 +49,8 @@ def materialized(spark: SparkSession, name: str, sources: Sequence[str],
     (partitioned by ``partition_by``) if no layer exists for the sources'
     current fingerprint.  A stored layer is never rewritten in place, so
     DataFrames reading it stay valid."""
-    path = output_path(spark, "layers", name, _fingerprint(spark, sources))
+    path = output_path(spark, "layers", f"v{LAYER_VERSION}", name, _fingerprint(spark, sources))
+    df = build()
     if not _exists(spark, f"{path}/_SUCCESS"):
-        df = build()
         write_layer(df, path, partition_by, spread_by)
-        return read_layer(spark, path, df.schema).select(*df.columns)
-    return spark.read.parquet(path)
+    return read_layer(spark, path, df.schema).select(*df.columns)

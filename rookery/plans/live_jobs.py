@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators import live
-from rookery.session import fresh_path, output_path
+from rookery.session import checkpoint_dir, fresh_path, output_path
 from rookery.sources.lake import read_table
 from rookery.sources.live import (SPLIT_COLUMNS, accepted_events, best_position_evals,
                                   parse_live_feed, rejected_events)
@@ -26,7 +26,7 @@ def moves(spark: SparkSession, root: str) -> DataFrame:
 def split_live_feed(spark: SparkSession, root: str) -> DataFrame:
     """Stream the mixed topic into move, metadata and rejects outputs."""
     out = fresh_path(spark, "streams", "split_live_feed")
-    parsed = parse_live_feed(read_table_stream(spark, f"{root}/live_feed*.parquet"))
+    parsed = parse_live_feed(read_table_stream(spark, f"{root}/live_feed.parque[t]"))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -49,7 +49,8 @@ def order_live_moves(spark: SparkSession, root: str,
                      delay_seconds: int = ORDER_DELAY_SECONDS) -> DataFrame:
     """On-time moves in order with their previous position; late moves go
     to their own output."""
-    ordered = live.order_live_moves(moves(spark, root), delay_seconds)
+    checkpoint_dir(spark)
+    ordered = live.order_live_moves(moves(spark, root), delay_seconds).checkpoint()
     ordered.filter(~F.col("is_late")).write.mode("overwrite").parquet(
         output_path(spark, "live", "ordered_moves"))
     ordered.filter(F.col("is_late")).write.mode("overwrite").parquet(

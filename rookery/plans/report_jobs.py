@@ -17,18 +17,19 @@ from rookery.operators import reports, silver
 from rookery.operators.players import side_struct, piece_scores as piece_score_rows, player_games
 from rookery.plans.archive_jobs import bronze, records, silver_daily_layer
 from rookery.operators import ingest
-from rookery.session import output_path
+from rookery.session import checkpoint_dir, output_path
 from rookery.sources.lake import write_report
 
 DAY_WINDOW = 5
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Replace report ``name`` in the report store and return the report's
-    plan (over stored layers, so it stays valid when the report is
-    replaced again)."""
-    write_report(df, output_path(spark, "reports", name))
-    return df
+    """Compute a report once, replace ``name`` in the report store with it and
+    return it.  The returned rows stay valid when the report is replaced again."""
+    checkpoint_dir(spark)
+    result = df.checkpoint()
+    write_report(result, output_path(spark, "reports", name))
+    return result
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +57,7 @@ def recent_daily(spark: SparkSession, root: str, n: int = DAY_WINDOW) -> tuple[D
 
 def best_openings_by_band(spark: SparkSession, root: str, min_games: int = 100) -> DataFrame:
     """Per rating band, the openings with the best win, loss and draw rates."""
-    return publish(spark, "best_openings_by_elo",
+    return publish(spark, "best_openings_by_band",
                    reports.best_openings_by_band(daily(spark, root), min_games))
 
 
@@ -76,7 +77,7 @@ def opening_popularity_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def strong_day_periods(spark: SparkSession, root: str) -> DataFrame:
     """Parts of the day in which each player beats their own win rate."""
-    return publish(spark, "day_period_above_average", reports.strong_day_periods(players(spark, root)))
+    return publish(spark, "strong_day_periods", reports.strong_day_periods(players(spark, root)))
 
 
 def player_top_openings(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -86,23 +87,23 @@ def player_top_openings(spark: SparkSession, root: str, n: int = 5) -> DataFrame
 
 def best_rating_run(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Each player's best rating gain over a trailing window of games."""
-    return publish(spark, "player_elo_gain_trend", reports.best_rating_run(players(spark, root), n))
+    return publish(spark, "best_rating_run", reports.best_rating_run(players(spark, root), n))
 
 
 def longest_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Each player's longest win run and longest run without a win."""
-    return publish(spark, "player_longest_streaks", reports.longest_streaks(players(spark, root)))
+    return publish(spark, "longest_streaks", reports.longest_streaks(players(spark, root)))
 
 
 def best_worst_piece(spark: SparkSession, root: str) -> DataFrame:
     """Each player's highest and lowest scoring piece."""
-    return publish(spark, "player_figure_analysis",
+    return publish(spark, "best_worst_piece",
                    reports.best_worst_piece(piece_score_rows(bronze(spark, root))))
 
 
 def piece_slumps(spark: SparkSession, root: str) -> DataFrame:
     """Each player's longest run of non-positive scores per piece."""
-    return publish(spark, "player_figure_bad_score_streak",
+    return publish(spark, "piece_slumps",
                    reports.piece_slumps(piece_score_rows(bronze(spark, root))))
 
 
@@ -119,13 +120,13 @@ def player_style_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per player, style and day: outcomes and percentages."""
     games = styled(spark, root)
     rows = games.select("start_ts", "style", F.inline(F.array(side_struct("White"), side_struct("Black"))))
-    return publish(spark, "player_game_classification", reports.player_style_trend(rows))
+    return publish(spark, "player_style_trend", reports.player_style_trend(rows))
 
 
 def most_active_players(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """Leaderboard of the most active players as White and as Black."""
     initial = ingest.initial_games(records(spark, root))
-    return publish(spark, "usersWithMostGames", reports.most_active_players(initial, k))
+    return publish(spark, "most_active_players", reports.most_active_players(initial, k))
 
 
 def band_type_rollup(spark: SparkSession, root: str) -> DataFrame:

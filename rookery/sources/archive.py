@@ -59,7 +59,7 @@ def game_records(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) ->
     return grouped.select(
         "file_name", "first_line_id",
         F.size("_lines").cast("int").alias("line_count"),
-        F.regexp_replace(text, r"(\n[ \t]*)+$", "").alias("record_text"),
+        F.regexp_replace(text, r"\n[ \t\n]*\z", "").alias("record_text"),
     )
 
 

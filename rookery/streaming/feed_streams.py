@@ -1,10 +1,9 @@
 """Streaming jobs over the finished-game feed.
 
-The feed is read as a stream of files.  Repeat deliveries of a game are
-dropped by ``dropDuplicatesWithinWatermark`` on the publish time, which keeps
-de-duplication state bounded by ``dedup_delay``; event-time aggregations
-carry no watermark on the game time, so a game published days late still
-counts, and their state is one row per game type and window.
+The feed is read as a stream of files.  Each game counts once, however late it
+is published or delivered again: the ids of the games seen are kept as keyed
+state without a time limit.  Event-time aggregations carry no watermark
+either; their state is one row per game type and window.
 
 Each job function replays the feed into fresh output and checkpoint folders
 and returns the result read back; a production deployment keeps one
@@ -22,19 +21,18 @@ from rookery.sources.lake import read_table
 from rookery.streaming.runner import (read_table_stream, run_batches, run_complete,
                                       run_to_files)
 
-DEDUP_DELAY = "1 day"
 LONG_GAME_PAIRS = 60
 
 
 def feed_pattern(root: str) -> str:
-    return f"{root}/game_feed*.parquet"
+    """A pattern for the one table; a stream of files takes no plain file."""
+    return f"{root}/game_feed.parque[t]"
 
 
-def decoded_stream(spark: SparkSession, root: str, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Accepted games as a stream, one per game id within ``dedup_delay``."""
-    raw = read_table_stream(spark, feed_pattern(root))
-    return (accepted_messages(raw).withWatermark("publish_ts", dedup_delay)
-            .dropDuplicatesWithinWatermark(["game_id"]))
+def decoded_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Accepted games as a stream, one per game id."""
+    raw = read_table_stream(spark, feed_pattern(root), max_files)
+    return accepted_messages(raw).dropDuplicates(["game_id"])
 
 
 def hourly_counts(games: DataFrame) -> DataFrame:
@@ -152,7 +150,8 @@ CSV_OPTIONS = {
     "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false"}
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 

@@ -12,8 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT_SECONDS = 1800
-
 
 def read_table_stream(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files matching ``pattern`` (a folder or a glob)."""
@@ -24,9 +22,11 @@ def read_table_stream(spark: SparkSession, pattern: str, max_files: int | None =
     return reader.parquet(pattern)
 
 
-def await_done(query: StreamingQuery, timeout: int = DEFAULT_TIMEOUT_SECONDS) -> None:
-    finished = query.awaitTermination(timeout)
-    if not finished:
+def await_done(query: StreamingQuery, timeout: int | None = None) -> None:
+    """Wait until the query has read everything, or at most ``timeout`` seconds."""
+    if timeout is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     if query.exception() is not None:
