@@ -26,8 +26,8 @@ END_ID = 1
 CACHED_CHUNKS = 300_000
 PIECE_COLUMNS = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
-PROBES = ("Probe", "reading", "X", "Unbelievably", "qzxv")
-_PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+PROBES = ("Probe", "reading", "X", "Unbelievably", "qzxv", "Übergröße", "garçon")
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _BLANK = re.compile(r"[ \t\n\r]+")
 
 
@@ -38,21 +38,32 @@ def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
         1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1]
 
 
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary:
+    itself if it is printable, else the next unused one from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)}
+
+
 class TokenBytes:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
     The tokenizer drops white space and never joins what it separates, so each
     chunk between blanks is encoded once and remembered.  If it also lower-cases
-    and parts words from marks, which is tried out first, plain ASCII words go
-    straight to its merge rules; that takes a third of the time.
+    and parts words from marks, which is tried out first, Latin words go straight
+    to its merge rules; that takes a third of the time.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[str, bytes] = {"": b""}
+        self._letters = _byte_letters()
         self._direct = all(self._word(w.lower()) + self._full(["."])[0] == self._full([w + "."])[0] for w in PROBES)
 
     def _word(self, word: str) -> bytes:
+        if not word.isascii():
+            word = "".join([self._letters[b] for b in word.encode()])
         return np.array([t.id for t in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
 
     def _full(self, chunks: list[str]) -> list[bytes]:
