@@ -8,8 +8,8 @@ fragment at a time:
 2. In the lowest fragments, shingles that only one set holds are counted.  A
    set with more of them than the similarity allows has no partner; this ends
    the search for nearly all ordinary texts, also for those that share a
-   popular passage.
-3. The sets left are cut into so many fragments that two similar ones must
+   popular passage.  The sets left are counted again over all fragments.
+3. The sets still open are cut into so many fragments that two similar ones must
    agree in a whole fragment.  Sets that agree in one are candidates.
 4. For each candidate pair, the partial overlaps are counted fragment by
    fragment and summed.
@@ -118,6 +118,7 @@ def _cut(width: int, percent: int):
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), width)
                 keys = [fragment_keys(s, percent) for s in sets]
+                counts = [np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=32) for s in sets]
                 pieces = []
                 for s in sets:
                     ends = np.searchsorted(s, np.arange(1, COUNTED_FRAGMENTS, dtype=np.uint64)
@@ -128,13 +129,26 @@ def _cut(width: int, percent: int):
                     "set_key": part.column("set_key"),
                     "n": pa.array([len(s) for s in sets], pa.int64()),
                     "keys": pa.array(keys, pa.list_(pa.int64())),
+                    "counts": pa.array(counts, pa.list_(pa.int64())),
                     "pieces": pa.array(pieces, pa.list_(pa.list_(pa.int64())))})
     return cut
 
 
-def _similar(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, cuts: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose shingle counts in 32 fine fragments already differ by
+    more than similar sets can."""
+    left, right = (cuts.select(F.col("set_key").alias(k), F.col("n").alias(f"n_{k}"), F.col("counts").alias(f"c_{k}"))
+                   for k in ("a", "b"))
+    apart = F.expr("aggregate(zip_with(c_a, c_b, (x, y) -> abs(x - y)), 0L, (n, x) -> n + x)")
+    return (pairs.join(left, "a").join(right, "b")
+            .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b"))
+
+
+def _similar(pairs: DataFrame, cuts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose partial overlaps, summed over all fragments,
     reach the similarity."""
+    pairs = _possible(pairs, cuts, percent)
+    pieces = cuts.select("set_key", "n", F.posexplode("pieces").alias("fragment", "grams"))
     left = pieces.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), "fragment",
                          F.col("grams").alias("grams_a"))
     right = pieces.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), "fragment",
@@ -150,6 +164,16 @@ def _sizes_fit(percent: int):
     return ((F.least("n", "n_2") * 100) >= (F.greatest("n", "n_2") * percent))
 
 
+def _with_partners(cuts: DataFrame, percent: int) -> DataFrame:
+    """The sets of which enough shingles, over all fragments, also occur in
+    another set that is still open."""
+    grams = cuts.select("set_key", F.explode(F.flatten("pieces")).alias("gram"))
+    alone = (grams.groupBy("gram").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
+             .where("set_key = other").groupBy("set_key").agg(F.count("*").alias("alone")))
+    return cuts.join(alone, "set_key", "left").where(
+        F.coalesce("alone", F.lit(0)) * 100 <= F.col("n") * (100 - percent)).drop("alone")
+
+
 def _links(cuts: DataFrame, percent: int) -> DataFrame:
     """Links between sets that connect all sets joined by similar pairs.
 
@@ -160,7 +184,6 @@ def _links(cuts: DataFrame, percent: int) -> DataFrame:
     keyed = cuts.select("set_key", F.col("n").cast("int"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     keyed = stored(keyed.join(shared, "key"))
-    pieces = cuts.select("set_key", "n", F.posexplode("pieces").alias("fragment", "grams"))
     crowded = keyed.where(F.col("sets") > CROWD)
     weight = crowded.groupBy("set_key").agg(F.sum("sets").alias("weight"))
     crowded = stored(crowded.join(weight, "set_key").withColumn("label", F.col("set_key")))
@@ -172,7 +195,7 @@ def _links(cuts: DataFrame, percent: int) -> DataFrame:
             "key", F.col("c.set_key").alias("set_2"), F.col("c.n").alias("n_2"), F.col("c.label").alias("label_2"))
         pairs = (crowded.join(centre, "key").where((F.col("label") != F.col("label_2")) & _sizes_fit(percent))
                  .select(F.least("set_key", "set_2").alias("a"), F.greatest("set_key", "set_2").alias("b")).distinct())
-        found = stored(_similar(pairs, pieces, percent))
+        found = stored(_similar(pairs, cuts, percent))
         links = found if links is None else links.unionByName(found)
         label = stored(connected_components(links).select(
             F.col("node").alias("set_key"), F.col("component").alias("label")))
@@ -189,7 +212,7 @@ def _links(cuts: DataFrame, percent: int) -> DataFrame:
     pairs = (keyed.join(other, "key")
              .where((F.col("set_key") < F.col("set_2")) & (F.col("label") != F.col("label_2")) & _sizes_fit(percent))
              .select(F.col("set_key").alias("a"), F.col("set_2").alias("b")).distinct())
-    found = stored(_similar(pairs, pieces, percent))
+    found = stored(_similar(pairs, cuts, percent))
     return found if links is None else links.unionByName(found)
 
 
@@ -219,7 +242,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
     chosen = small_side(open_sets, open_sets.count())
     cuts = stored(texts.join(chosen, "doc_id").dropDuplicates(["set_key"]).mapInArrow(
         _cut(width, percent),
-        "doc_id long, set_key long, n long, keys array<long>, pieces array<array<long>>"))
+        "doc_id long, set_key long, n long, keys array<long>, counts array<long>, pieces array<array<long>>"))
+    cuts = stored(_with_partners(cuts, percent))
     groups = connected_components(_links(cuts, percent)).select(
         F.col("node").alias("set_key"), "component")
     named = sets.select("set_key", "doc_id").join(groups, "set_key", "left").withColumn(
