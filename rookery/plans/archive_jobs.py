@@ -30,7 +30,7 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
     """The bronze games layer, stored once per version of the archive."""
-    return materialized(spark, "bronze_transformed_data", [f"{root}/pgn_lines.parquet"],
+    return materialized(spark, "bronze_games", [f"{root}/pgn_lines.parquet"],
                         lambda: ingest.bronze_games(records(spark, root)))
 
 
@@ -79,7 +79,7 @@ def rating_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_daily_layer(spark: SparkSession, root: str) -> DataFrame:
     """The daily silver layer, stored partitioned by year/month/day."""
-    return materialized(spark, "day_partition", [f"{root}/pgn_lines.parquet"],
+    return materialized(spark, "silver_daily", [f"{root}/pgn_lines.parquet"],
                         lambda: silver.silver_daily(bronze(spark, root)),
                         ["year", "month", "day"], ["game_type", "opening"])
 
@@ -93,7 +93,7 @@ def silver_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_games(spark: SparkSession, root: str) -> DataFrame:
     """The per-game silver table, stored partitioned by game type."""
-    df = materialized(spark, "game_type_partition", [f"{root}/pgn_lines.parquet"],
+    df = materialized(spark, "silver_games", [f"{root}/pgn_lines.parquet"],
                       lambda: silver.silver_games(bronze(spark, root)), ["game_type"], ["game_id"])
     return df.select(*silver.silver_games(bronze(spark, root)).columns)
 

@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from rookery.plans import archive_jobs, report_jobs
 
 GOLD_REPORTS = [
-    ("best_openings_by_elo", report_jobs.best_openings_by_band),
-    ("day_period_above_average", report_jobs.strong_day_periods),
+    ("best_openings_by_band", report_jobs.best_openings_by_band),
+    ("strong_day_periods", report_jobs.strong_day_periods),
     ("openings_above_average", report_jobs.openings_above_average),
     ("player_top_openings", report_jobs.player_top_openings),
     ("opening_popularity_trend", report_jobs.opening_popularity_trend),
-    ("player_elo_gain_trend", report_jobs.best_rating_run),
-    ("player_figure_analysis", report_jobs.best_worst_piece),
-    ("player_figure_bad_score_streak", report_jobs.piece_slumps),
-    ("player_game_classification", report_jobs.player_style_trend),
-    ("player_longest_streaks", report_jobs.longest_streaks),
-    ("usersWithMostGames", report_jobs.most_active_players),
+    ("best_rating_run", report_jobs.best_rating_run),
+    ("best_worst_piece", report_jobs.best_worst_piece),
+    ("piece_slumps", report_jobs.piece_slumps),
+    ("player_style_trend", report_jobs.player_style_trend),
+    ("longest_streaks", report_jobs.longest_streaks),
+    ("most_active_players", report_jobs.most_active_players),
 ]
 
 
@@ -38,9 +38,9 @@ def refresh_batch_layers(spark: SparkSession, root: str) -> DataFrame:
         steps.append((len(steps) + 1, name, int(rows), round(time.time() - started, 3)))
 
     step("land_raw_archive", lambda: archive_jobs.land_raw_archive(spark, root).count())
-    step("bronze_transformed_data", lambda: archive_jobs.bronze(spark, root).count())
-    step("day_partition", lambda: archive_jobs.silver_daily(spark, root).count())
-    step("game_type_partition", lambda: archive_jobs.silver_games(spark, root).count())
+    step("bronze_games", lambda: archive_jobs.bronze(spark, root).count())
+    step("silver_daily", lambda: archive_jobs.silver_daily(spark, root).count())
+    step("silver_games", lambda: archive_jobs.silver_games(spark, root).count())
     for name, job in GOLD_REPORTS:
         step(name, lambda job=job: job(spark, root).count())
     return spark.createDataFrame(steps, "step int, name string, rows long, seconds double")
