@@ -9,15 +9,17 @@ fragment at a time:
    set with more of them than the similarity allows has no partner; this ends
    the search for nearly all ordinary texts, also for those that share a
    popular passage.  The sets left are counted again over all fragments.
-3. The sets still open are cut into so many fragments that two similar ones must
-   agree in a whole fragment.  Sets that agree in one are candidates.
+3. The shingles of the sets still open are put in order again, rarest first.
+   Two similar sets share one near the start of their lists, and its places in
+   both tell how far apart they are at least.  Sets that this leaves possible
+   are candidates.
 4. For each candidate pair, the partial overlaps are counted fragment by
    fragment and summed.
 
-A large group of near copies isn't expanded into all its pairs.  Its members
-are first compared with a few central ones; after that only pairs between
-members that aren't connected yet are compared, so no link that matters for a
-component is missed.
+A group of near copies isn't expanded into all its pairs.  The sets that share
+a shingle are first compared with a central one, a few times over; after that
+only pairs between sets that aren't connected yet are compared, so no link that
+matters for a component is missed.
 """
 
 from __future__ import annotations
@@ -36,7 +38,6 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COUNTED_FRAGMENTS = 8
 CENTRAL_ROUNDS = 2
-CROWD = 50
 
 
 def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -73,51 +74,11 @@ def _low_fragments(width: int, share: float):
     return low
 
 
-def _size_class(n: int, percent: int) -> tuple[int, int]:
-    """The class of a set size and the largest size of the next class; sizes
-    of similar sets lie in one class or in two neighbouring ones."""
-    k, low = 0, 1
-    while True:
-        high = low * 100 // percent + 1
-        if n < high:
-            return k, high * 100 // percent
-        k, low = k + 1, high
-
-
-def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets with the asked similarity share at least one.
-
-    Similar sets of sizes up to ``top`` differ in at most ``most`` shingles.
-    With more than ``most`` filled fragments, at least one filled fragment is
-    equal in both.  A small set can fill too few; it also gives its first
-    shingles in the global order, of which two similar sets share one.
-    """
-    n = len(grams)
-    if not n:
-        return np.zeros(0, np.int64)
-    k, next_top = _size_class(n, percent)
-    own_top = next_top * percent // 100 + 1
-    out = []
-    weak = False
-    for group, top in ((k, own_top), (k + 1, next_top)):
-        most = 2 * top * (100 - percent) // (100 + percent)
-        count = np.uint64(most * 13 // 10 + 1)
-        at = ((grams >> np.uint64(32)) * count) >> np.uint64(32)
-        first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-        weak |= len(first) <= most
-        sums = np.add.reduceat(mix(grams), first)
-        out.append(mix(sums + mix(at[first] + np.uint64(group << 40))))
-    if weak:
-        out.append(grams[:n - (n * percent + 99) // 100 + 1])
-    return np.concatenate(out).view(np.int64)
-
-
-def _cut(width: int, percent: int):
+def _cut(width: int):
     def cut(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), width)
-                keys = [fragment_keys(s, percent) for s in sets]
                 counts = [np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=32) for s in sets]
                 pieces = []
                 for s in sets:
@@ -128,7 +89,6 @@ def _cut(width: int, percent: int):
                     "doc_id": part.column("doc_id"),
                     "set_key": part.column("set_key"),
                     "n": pa.array([len(s) for s in sets], pa.int64()),
-                    "keys": pa.array(keys, pa.list_(pa.int64())),
                     "counts": pa.array(counts, pa.list_(pa.int64())),
                     "pieces": pa.array(pieces, pa.list_(pa.list_(pa.int64())))})
     return cut
@@ -160,60 +120,67 @@ def _similar(pairs: DataFrame, cuts: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _sizes_fit(percent: int):
-    return ((F.least("n", "n_2") * 100) >= (F.greatest("n", "n_2") * percent))
+def _rare_first(cuts: DataFrame, percent: int) -> DataFrame:
+    """``(key, set_key, n, place)``: the first shingles of each set, rarest
+    first, of which two similar sets share at least one.  Shingles that no
+    other set holds take their places but are left out."""
+    grams = cuts.select("set_key", "n", F.explode(F.flatten("pieces")).alias("key"))
+    counts = grams.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    return (grams.join(counts, "key").groupBy("set_key", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("ordered"))
+            .withColumn("alone", F.col("n") - F.size("ordered"))
+            .where(F.col("alone") < first)
+            .select("set_key", "n", "alone", F.posexplode(
+                F.slice("ordered", F.lit(1), (first - F.col("alone")).cast("int"))).alias("at", "gram"))
+            .select("gram.key", "set_key", F.col("n").cast("int"),
+                    (F.col("alone") + F.col("at")).cast("int").alias("place")))
 
 
-def _with_partners(cuts: DataFrame, percent: int) -> DataFrame:
-    """The sets of which enough shingles, over all fragments, also occur in
-    another set that is still open."""
-    grams = cuts.select("set_key", F.explode(F.flatten("pieces")).alias("gram"))
-    alone = (grams.groupBy("gram").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
-             .where("set_key = other").groupBy("set_key").agg(F.count("*").alias("alone")))
-    return cuts.join(alone, "set_key", "left").where(
-        F.coalesce("alone", F.lit(0)) * 100 <= F.col("n") * (100 - percent)).drop("alone")
+def _near_enough(percent: int):
+    """Whether sets whose first common shingle has these places can be similar:
+    all before it differs, and the rest differs by its length at least."""
+    apart = F.col("place") + F.col("place_2") + F.abs(
+        F.col("n") - F.col("place") - F.col("n_2") + F.col("place_2"))
+    return apart * (100 + percent) <= (F.col("n") + F.col("n_2")) * (100 - percent)
+
+
+def _still_mixed(keyed: DataFrame) -> DataFrame:
+    """The rows of keys whose sets aren't all connected."""
+    mixed = keyed.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
+    return keyed.join(mixed.select("key"), "key")
 
 
 def _links(cuts: DataFrame, percent: int) -> DataFrame:
     """Links between sets that connect all sets joined by similar pairs.
 
-    Keys that more than ``CROWD`` sets share are first worked through from a
-    few central sets.  Then all pairs that share a key and aren't connected
-    yet are compared.
+    In each of ``CENTRAL_ROUNDS`` rounds, the sets of a key are compared with
+    one of them.  Then all pairs that share a key and aren't connected yet are
+    compared.
     """
-    keyed = cuts.select("set_key", F.col("n").cast("int"), F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
-    keyed = stored(keyed.join(shared, "key"))
-    crowded = keyed.where(F.col("sets") > CROWD)
-    weight = crowded.groupBy("set_key").agg(F.sum("sets").alias("weight"))
-    crowded = stored(crowded.join(weight, "set_key").withColumn("label", F.col("set_key")))
-    links = label = None
-    for turn in range(CENTRAL_ROUNDS if not crowded.isEmpty() else 0):
-        rank = F.col("weight") if turn == 0 else F.xxhash64("set_key", F.lit(turn))
-        centre = crowded.groupBy("key").agg(
-            F.max(F.struct(rank.alias("rank"), "set_key", "n", "label")).alias("c")).select(
-            "key", F.col("c.set_key").alias("set_2"), F.col("c.n").alias("n_2"), F.col("c.label").alias("label_2"))
-        pairs = (crowded.join(centre, "key").where((F.col("label") != F.col("label_2")) & _sizes_fit(percent))
-                 .select(F.least("set_key", "set_2").alias("a"), F.greatest("set_key", "set_2").alias("b")).distinct())
-        found = stored(_similar(pairs, cuts, percent))
+    keyed = stored(_rare_first(cuts, percent).withColumn("label", F.col("set_key")))
+    links = None
+    for turn in range(CENTRAL_ROUNDS):
+        centre = keyed.groupBy("key").agg(
+            F.max(F.struct(F.xxhash64("set_key", F.lit(turn)).alias("rank"), "set_key", "n", "place", "label")).alias("c")
+        ).select("key", *[F.col(f"c.{c}").alias(f"{c}_2") for c in ("set_key", "n", "place", "label")])
+        found = stored(_similar(_pairs(keyed, centre, percent), cuts, percent))
         links = found if links is None else links.unionByName(found)
-        label = stored(connected_components(links).select(
-            F.col("node").alias("set_key"), F.col("component").alias("label")))
-        crowded = stored(crowded.drop("label").join(label, "set_key", "left").withColumn(
-            "label", F.coalesce("label", "set_key")))
-    if label is not None:
-        keyed = keyed.join(label, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-        mixed = keyed.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-        keyed = keyed.join(mixed.select("key"), "key")
-    else:
-        keyed = keyed.withColumn("label", F.col("set_key"))
-    keyed = keyed.select("key", "set_key", "n", "label")
-    other = keyed.select("key", F.col("set_key").alias("set_2"), F.col("n").alias("n_2"), F.col("label").alias("label_2"))
-    pairs = (keyed.join(other, "key")
-             .where((F.col("set_key") < F.col("set_2")) & (F.col("label") != F.col("label_2")) & _sizes_fit(percent))
-             .select(F.col("set_key").alias("a"), F.col("set_2").alias("b")).distinct())
-    found = stored(_similar(pairs, cuts, percent))
-    return found if links is None else links.unionByName(found)
+        if found.isEmpty():
+            break
+        label = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("label"))
+        keyed = stored(_still_mixed(keyed.drop("label").join(label, "set_key", "left").withColumn(
+            "label", F.coalesce("label", "set_key"))))
+    other = keyed.select("key", *[F.col(c).alias(f"{c}_2") for c in ("set_key", "n", "place", "label")])
+    return links.unionByName(stored(_similar(
+        _pairs(keyed, other, percent), cuts, percent)))
+
+
+def _pairs(keyed: DataFrame, other: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a < b`` that share a key, aren't connected and can be similar."""
+    return (keyed.join(other, "key")
+            .where((F.col("label") != F.col("label_2")) & _near_enough(percent))
+            .select(F.least("set_key", "set_key_2").alias("a"), F.greatest("set_key", "set_key_2").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
@@ -241,9 +208,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
                        .where("doc_id is not null").select("doc_id", "set_key"))
     chosen = small_side(open_sets, open_sets.count())
     cuts = stored(texts.join(chosen, "doc_id").dropDuplicates(["set_key"]).mapInArrow(
-        _cut(width, percent),
-        "doc_id long, set_key long, n long, keys array<long>, counts array<long>, pieces array<array<long>>"))
-    cuts = stored(_with_partners(cuts, percent))
+        _cut(width),
+        "doc_id long, set_key long, n long, counts array<long>, pieces array<array<long>>"))
     groups = connected_components(_links(cuts, percent)).select(
         F.col("node").alias("set_key"), "component")
     named = sets.select("set_key", "doc_id").join(groups, "set_key", "left").withColumn(
