@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rookery.functions.chess import PHASES, SUMMED_SCOPE, feed_scope, game_phase
 from rookery.functions.time import day_chunk
 from rookery.operators.sequence import runs, sequence_scan
+from rookery.sources.feed import side_move
 
 WON, LOST, DRAWN = "WON", "LOST", "DRAW"
 TARGETS = [WON, LOST, DRAWN]
@@ -27,15 +28,7 @@ PROFILE_KEYS = ["scope", "player"]
 def _side_moves(color: str) -> Column:
     side = "white" if color == "WHITE" else "black"
     picked = F.filter(F.col("moves"), lambda m: m[side].isNotNull())
-    return F.transform(picked, lambda m: F.struct(
-        m["moveNumber"].alias("move_number"),
-        F.upper(m[side]["figure"]).alias("figure"),
-        F.upper(m[side]["moveType"]).alias("move_type"),
-        m[side]["field"].alias("field"),
-        m[side]["pgnNotation"].alias("pgn_notation"),
-        m[side]["secondsLeft"].alias("seconds_left"),
-        m[side]["check"].alias("is_check"),
-    ))
+    return F.transform(picked, lambda m: side_move(m, side))
 
 
 def _event(color: str) -> Column:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from rookery.functions.chess import SUMMED_SCOPE
 from rookery.operators import profiles
 from rookery.plans.report_jobs import players as archive_players
+from rookery.session import fresh_path
 from rookery.sources.feed import decode_game_feed
 from rookery.sources.lake import read_table
+from rookery.sources.polled import normalize_polled, parse_polled
 
 PROFILE_AS_OF = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 PROFILE_DAYS = 7
@@ -120,3 +122,14 @@ def player_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> Da
 def player_sessions_by_speed(spark: SparkSession, root: str) -> DataFrame:
     """Playing sessions where the allowed pause depends on the game's speed."""
     return profiles.speed_gap_sessions(events(spark, root))
+
+
+def normalize_api_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Polled web-API games as decoded feed games, one output folder per topic;
+    errors, broken lines and games against computers go to their own output."""
+    parsed = parse_polled(read_table(spark, root, "api_exports"))
+    out = fresh_path(spark, "polled_games")
+    parsed.filter(F.col("set_aside").isNotNull()).drop("game").write.parquet(f"{out}/set_aside")
+    games = normalize_polled(parsed)
+    games.write.partitionBy("topic").parquet(f"{out}/topics")
+    return spark.read.schema(games.schema).parquet(f"{out}/topics").select(*games.columns)

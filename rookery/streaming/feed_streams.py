@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.session import fresh_path
-from rookery.sources.feed import FLAT_COLUMNS, accepted_messages, decode_game_feed
+from rookery.sources.feed import (FLAT_COLUMNS, accepted_messages, decode_game_feed,
+                                  latest_deliveries, rejected_messages, typed_games)
 from rookery.sources.lake import read_table
 from rookery.streaming.runner import (read_table_stream, run_batches, run_complete,
                                       run_to_files)
@@ -24,9 +25,44 @@ from rookery.streaming.runner import (read_table_stream, run_batches, run_comple
 LONG_GAME_PAIRS = 60
 
 
-def feed_pattern(root: str) -> str:
+FEED, RETRIES = "game_feed", "feed_retries"
+
+
+def feed_pattern(root: str, table: str = FEED) -> str:
     """A pattern for the one table; a stream of files takes no plain file."""
-    return f"{root}/game_feed.parque[t]"
+    return f"{root}/{table}.parque[t]"
+
+
+def all_deliveries(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """The feed and its later retries as one stream, each with its ``source``."""
+    feed, retries = (
+        read_table_stream(spark, feed_pattern(root, table), max_files).select(
+            F.lit(table).alias("source"), "msg_id", "topic", "publish_ts", "payload")
+        for table in (FEED, RETRIES))
+    return feed.unionByName(retries)
+
+
+def store_stream(stream: DataFrame, name: str) -> DataFrame:
+    """The rows of ``stream`` appended to a new output, read back."""
+    out = fresh_path(stream.sparkSession, "streams", name)
+    run_to_files(stream, f"{out}/result", f"{out}/checkpoint")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{out}/result")
+
+
+def decoded_games(spark: SparkSession, root: str) -> DataFrame:
+    """Typed finished games of the feed and its retries, one per game id.
+
+    Every accepted delivery is stored as it arrives.  The last one of a game
+    counts, so neither lateness nor the split into batches changes the result.
+    """
+    accepted = store_stream(accepted_messages(all_deliveries(spark, root)), "decode_game_feed")
+    return typed_games(latest_deliveries(accepted, F.col("source") == RETRIES, "msg_id"))
+
+
+def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries of the feed and its retries that were set aside, with the reason."""
+    return store_stream(rejected_messages(all_deliveries(spark, root)), "feed_rejects").select(
+        "source", "msg_id", "topic", "publish_ts", "reason", "payload")
 
 
 def decoded_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rookery.operators import live, profiles
 from rookery.sources.feed import decode_game_feed, parse_game_feed
 from rookery.sources.live import parse_live_feed
+from rookery.sources.polled import normalize_polled, parse_polled
+from rookery.streaming import feed_streams
 
 T0 = dt.datetime(2025, 3, 5, 9, 0, 0)
 
@@ -32,9 +34,9 @@ def test_decode_rejects_and_deduplicates(spark):
             (5, "t", T0, _game("D", winner={"name": "w", "color": "white"}))]
     raw = spark.createDataFrame(rows, "msg_id long, topic string, publish_ts timestamp, payload string")
     reasons = {r.msg_id: r.reject_reason for r in parse_game_feed(raw).collect()}
-    assert reasons == {1: None, 2: None, 3: "unknown_enum", 4: "malformed_json", 5: None}
+    assert reasons == {1: None, 2: None, 3: "unknown_piece", 4: "malformed_json", 5: None}
     games = decode_game_feed(raw)
-    assert sorted((r.game_id, r.msg_id) for r in games.collect()) == [("A", 1), ("D", 5)]
+    assert sorted((r.game_id, r.msg_id) for r in games.collect()) == [("A", 2), ("D", 5)]
     events = {(r.game_id, r.color): r for r in profiles.player_events(games).collect()}
     assert events[("D", "WHITE")].result == "WON" and events[("D", "BLACK")].result == "LOST"
     assert events[("A", "WHITE")].result == "DRAW" and events[("A", "WHITE")].scope == "others"
@@ -96,3 +98,48 @@ def test_records_roundtrip_keeps_awkward_values(spark, tmp_path):
     for fmt in ("csv", "json"):
         got = back.filter(F.col("format") == fmt).drop("format")
         assert got.exceptAll(games).count() == 0 and games.exceptAll(got).count() == 0, fmt
+
+
+DELIVERY = "msg_id long, topic string, publish_ts timestamp, payload string"
+
+
+def test_retries_replace_and_faults_are_named(spark, tmp_path):
+    # Made-up deliveries: a game sent again with another winner, and one of each fault.
+    odd_case = _game("E").replace("PAWN", "pawn").replace("NORMAL", "en_passant")
+    no_type = _game("F").replace('"moveType": "NORMAL", ', "")
+    feed = [(1, "t", T0, _game("A")), (9, "t", T0, _game("")), (10, "t", T0, None), (11, "t", T0, "[1]")]
+    retries = [(1, "t", T0, _game("A", winner={"name": "w", "color": "white"})), (2, "t", T0, odd_case),
+               (3, "t", T0, no_type), (4, "t", T0, _game("G", figure=None))]
+    for name, rows in (("game_feed", feed), ("feed_retries", retries)):
+        spark.createDataFrame(rows, DELIVERY).write.parquet(f"{tmp_path}/{name}.parquet")
+    games = {r.game_id: r for r in feed_streams.decoded_games(spark, str(tmp_path)).collect()}
+    assert set(games) == {"A", "E"} and games["A"].winner_name == "w"
+    assert games["E"].white_moves[0].figure == "PAWN" and games["E"].white_moves[0].move_type == "EN_PASSANT"
+    assert games["E"].black_moves == [None]
+    rejects = {(r.source, r.msg_id): r.reason for r in feed_streams.feed_rejects(spark, str(tmp_path)).collect()}
+    assert rejects == {("game_feed", 9): "missing_id", ("game_feed", 10): "malformed_json",
+                       ("game_feed", 11): "malformed_json", ("feed_retries", 3): "unknown_move_type",
+                       ("feed_retries", 4): "unknown_piece"}
+
+
+def test_polled_games_take_the_feeds_shape(spark):
+    # Made-up response lines of a web API.
+    def line(game_id, black=None, **more):
+        return json.dumps({"id": game_id, "rated": True, "speed": "classical", "createdAt": 1741165200000,
+                           "players": {"white": {"user": {"name": "w"}, "rating": 2000},
+                                       "black": black or {"user": {"name": "b"}, "rating": 1900}}, **more})
+    text = '[Event "x"]\n\n1. e4 { [%clk 0:01:05] } 1... O-O-O 2. exd8=Q+ Kxd8 3. Qh5# 1-0'
+    rows = [(1, T0, line("A", status="started")), (2, T0 + dt.timedelta(1), line("A", winner="black", pgn=text)),
+            (3, T0, '{"error": "slow down"}'), (4, T0, line("B", black={"aiLevel": 3})), (5, T0, line("C")[:30]),
+            (6, T0, line("D", clock={"initial": 60, "increment": 1}).replace("classical", "bullet")), (7, T0, None)]
+    parsed = parse_polled(spark.createDataFrame(rows, "msg_id long, fetched_at timestamp, body string"))
+    assert {r.msg_id: r.set_aside for r in parsed.collect() if r.set_aside} == {
+        3: "error", 4: "computer_opponent", 5: "malformed_json", 7: "malformed_json"}
+    games = {r.game_id: r for r in normalize_polled(parsed).collect()}
+    a, d = games["A"], games["D"]
+    assert set(games) == {"A", "D"} and a.winner_name == "b" and a.tc_initial == 0 and d.tc_initial == 60
+    assert a.topic.endswith("_others") and d.topic.endswith("_bullet") and d.white_moves == d.black_moves == []
+    assert [(m.move_number, m.figure, m.move_type, m.field) for m in a.white_moves] == [
+        (1, "PAWN", "NORMAL", "e4"), (2, "PAWN", "PROMOTION", "d8"), (3, "QUEEN", "CHECKMATE", "h5")]
+    assert [m and m.move_type for m in a.black_moves] == ["CASTLING_LONG", "CAPTURE", None]
+    assert a.white_moves[0].seconds_left == 65
