@@ -3,9 +3,13 @@
 Centroids come from a bounded sample that is halved again and again at the
 median, so lists stay balanced also where vectors crowd.  Every distinct vector
 is filed under its nearest centroid and, near a boundary, under others almost
-as near.  Centroids are found through a graph of their neighbours held in
-memory.  A query reads the lists whose centroids are within a distance ratio of
-the nearest one.
+as near.  Their centroids are found through a graph of neighbours held in
+memory.  A query reads every list whose centroid is within a distance ratio of
+the nearest one, however many these are: where vectors spread evenly in many
+dimensions, near ones lie in nearly all lists.
+
+The sample also tells a score that each query's results reach at least, so
+that a list returns only vectors that can be among them.
 
 Inner products become distances by one more dimension: a stored vector ``x``
 gets ``sqrt(m^2 - |x|^2)``, with ``m`` the largest norm, and a query gets 0.
@@ -32,7 +36,6 @@ SAMPLE = 100_000
 PER_CENTROID = 8
 LINKS = 16
 BEAM = 64
-MOST_LISTS = 40
 COPIES = 4
 COPY_RATIO = 1.08
 QUERY_RATIO = 1.35
@@ -113,32 +116,53 @@ class CentroidGraph:
             opened = np.concatenate([opened, ~fresh], 1)
 
 
-def _filed(graph: CentroidGraph, norm: float, is_query: bool, held: np.ndarray | None):
-    """Add the lists of each vector: where it is filed, or where it looks."""
-    ratio, most = (QUERY_RATIO, MOST_LISTS) if is_query else (COPY_RATIO, COPIES)
-
+def _filed(graph: CentroidGraph, norm: float):
+    """Add the lists under which each vector is filed, and the nearest one."""
     def file(frames):
         for frame in frames:
             for start in range(0, len(frame), 512):
                 part = frame.iloc[start:start + 512].copy()
                 x = np.stack(part["vector"].to_numpy()).astype(float)
-                last = np.zeros(len(x)) if is_query else np.sqrt(np.maximum(norm ** 2 - (x ** 2).sum(1), 0))
-                ids, gaps = graph.search(np.c_[x, last])
-                good = np.sqrt(gaps) <= ratio * np.sqrt(gaps[:, :1]) + 1e-12
-                good[:, most:] = False
+                ids, gaps = graph.search(np.c_[x, np.sqrt(np.maximum(norm ** 2 - (x ** 2).sum(1), 0))])
+                good = np.sqrt(gaps) <= COPY_RATIO * np.sqrt(gaps[:, :1]) + 1e-12
+                good[:, COPIES:] = False
                 good[:, 0] = True
-                if held is not None:
-                    found = np.where(np.isfinite(gaps), held[ids], 0).cumsum(1)
-                    good |= np.isfinite(gaps) & (np.c_[np.zeros(len(x)), found[:, :-1]] <= 2 * NEAREST)
-                    short = found[:, -1] <= NEAREST
-                    part["lists"] = [np.flatnonzero(held) if s else i[g] for i, g, s in zip(ids, good, short, strict=True)]
-                else:
-                    part["lists"] = [i[g] for i, g in zip(ids, good, strict=True)]
+                part["lists"] = [i[g] for i, g in zip(ids, good, strict=True)]
                 part["home"] = ids[:, 0]
                 yield part
     return file
 
 
+def lists_to_read(x: np.ndarray, centroids: np.ndarray, held: np.ndarray) -> list[np.ndarray]:
+    """For each query the lists within ``QUERY_RATIO`` of the nearest one, and
+    the nearest ones that together hold over twice ``NEAREST`` vectors."""
+    inner = x @ centroids[:, :-1].T
+    gaps = np.sqrt(np.maximum((x ** 2).sum(1)[:, None] + (centroids ** 2).sum(1) - 2 * inner, 0))
+    order = np.argsort(gaps, axis=1, kind="stable")
+    gaps = np.take_along_axis(gaps, order, 1)
+    before = held[order].cumsum(1) - held[order]
+    good = (gaps <= QUERY_RATIO * gaps[:, :1] + 1e-12) | (before <= 2 * NEAREST)
+    return [i[g] for i, g in zip(order, good, strict=True)]
+
+
+def _looked_up(centroids: np.ndarray, held: np.ndarray, sample: np.ndarray):
+    """Add the lists that each query reads and the least score of a result."""
+    def look(frames):
+        for frame in frames:
+            for start in range(0, len(frame), 64):
+                part = frame.iloc[start:start + 64].copy()
+                x = np.stack(part["vector"].to_numpy()).astype(float)
+                part["lists"] = lists_to_read(x, centroids, held)
+                part["least"] = -np.inf
+                if len(sample) > NEAREST:
+                    scores = x @ sample.T
+                    scores.partition(len(sample) - NEAREST - 1, axis=1)
+                    slack = 1e-9 * np.sqrt((x ** 2).sum(1) * (sample ** 2).sum(1).max())
+                    part["least"] = scores[:, len(sample) - NEAREST - 1] - slack
+                yield part
+    return look
+
+
 def _scan(keys, lists: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     """The best vectors of one chunk of a list for each query that reads it."""
     out = {"query": [], "key": [], "score": []}
@@ -151,10 +175,11 @@ def _scan(keys, lists: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
             scores = q @ x.T
             take = min(len(ids), NEAREST + 1)
             top = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-            exact = np.einsum("ij,ikj->ik", q, x[top])
-            out["query"].append(np.repeat(part["key"].to_numpy(), take))
-            out["key"].append(ids[top].ravel())
-            out["score"].append(exact.ravel())
+            row, place = np.nonzero(np.take_along_axis(scores, top, 1) >= part["least"].to_numpy()[:, None])
+            found = top[row, place]
+            out["query"].append(part["key"].to_numpy()[row])
+            out["key"].append(ids[found])
+            out["score"].append(np.einsum("ij,ij->i", q[row], x[found]))
     return pd.DataFrame({k: np.concatenate(v) if v else np.zeros(0, float if k == "score" else int)
                          for k, v in out.items()})
 
@@ -195,11 +220,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     sample = groups.orderBy(F.xxhash64("key")).limit(SAMPLE) if stats["n"] <= SAMPLE else groups.where(
         F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int((1 << 30) * SAMPLE / stats["n"]))
     x = np.array([r[0] for r in sample.select("key", "vector").orderBy("key").select("vector").collect()])
-    x = np.c_[x, np.sqrt(np.maximum(norm ** 2 - (x ** 2).sum(1), 0))]
-    count = int(min(np.sqrt(stats["n"]), len(x) / PER_CENTROID)) if stats["n"] > 2000 else 1
-    graph = CentroidGraph.build(balanced_centroids(x, max(1, count)))
+    count = int(min(np.sqrt(stats["n"]) / 2, len(x) / PER_CENTROID)) if stats["n"] > 2000 else 1
+    graph = CentroidGraph.build(balanced_centroids(
+        np.c_[x, np.sqrt(np.maximum(norm ** 2 - (x ** 2).sum(1), 0))], max(1, count)))
     filed = stored(groups.select("key", "vector").mapInPandas(
-        _filed(graph, norm, False, None), "key long, vector array<double>, lists array<long>, home long"))
+        _filed(graph, norm), "key long, vector array<double>, lists array<long>, home long"))
     homes = np.zeros(len(graph.centroids), np.int64)
     sizes = np.zeros(len(graph.centroids), np.int64)
     for r in filed.groupBy("home").count().collect():
@@ -212,9 +237,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         "chunk", F.pmod(F.xxhash64("key"), "chunks")).select("list", "chunk", "key", "vector")
     asked = stored(usable(queries).join(groups.select("vector", "key"), "vector").select("vec_id", "key").distinct())
     looks = (groups.join(asked.select("key").distinct(), "key").select("key", "vector").mapInPandas(
-        _filed(graph, norm, True, homes), "key long, vector array<double>, lists array<long>, home long")
-        .select("key", "vector", F.explode("lists").alias("list")).join(chunks, "list")
-        .withColumn("chunk", F.explode(F.expr("sequence(0L, chunks - 1)"))).select("list", "chunk", "key", "vector"))
+        _looked_up(graph.centroids, homes, x), "key long, vector array<double>, lists array<long>, least double")
+        .select("key", "vector", "least", F.explode("lists").alias("list")).join(chunks, "list")
+        .withColumn("chunk", F.explode(F.expr("sequence(0L, chunks - 1)")))
+        .select("list", "chunk", "key", "vector", "least"))
     hits = postings.groupBy("list", "chunk").cogroup(looks.groupBy("list", "chunk")).applyInPandas(
         _scan, "query long, key long, score double").distinct()
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")

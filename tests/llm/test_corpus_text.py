@@ -203,6 +203,16 @@ def test_neighbours_equal_all_products(spark):
     assert hits >= 0.9 * 20 * 130 and set(got) == set(range(0, 2600, 20))
 
 
+def test_lists_read_for_evenly_spread_vectors():
+    x = np.random.default_rng(5).normal(size=(20000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    centroids = nearest.balanced_centroids(np.c_[x, np.zeros(len(x))], 200)
+    home = np.argmin((centroids ** 2).sum(1) - 2 * x @ centroids[:, :-1].T, axis=1)
+    lists = nearest.lists_to_read(x[:50], centroids, np.bincount(home, minlength=200))
+    hits = sum(np.isin(home[np.argsort(-(x @ x[q]))[:21]], lists[q]).sum() for q in range(50))
+    assert hits >= 0.98 * 21 * 50
+
+
 def test_held_out_fold_is_a_checksum(spark):
     rows = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", toxicity.held_out(5, 0).alias("x")).collect()
     assert all(r["x"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in rows)
