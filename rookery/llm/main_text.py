@@ -6,6 +6,10 @@ boilerplate), link density, length and density of stop words.  Short blocks and
 blocks without a clear sign stay open; in the second pass they take the label
 of the nearest decided neighbour, looking first within the same article or
 section.
+
+Names such as ``has-sidebar`` or ``no-comments`` also stand on wrappers of the
+whole page.  So a name doesn't count against an element that holds most of the
+page's text, unless main text stands outside it.
 """
 
 from __future__ import annotations
@@ -61,12 +65,17 @@ SELF_CLOSING = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 
 @dataclass
 class Block:
-    """A run of text with its linked characters and its place in the page."""
+    """A run of text with its linked characters and its place in the page.
+
+    ``named`` has the number of each element around it whose name means
+    boilerplate, outermost first, and the section in which that element stands.
+    """
 
     text: str
     linked: int
     boilerplate: bool
     section: int
+    named: tuple[tuple[int, int], ...] = ()
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -76,14 +85,15 @@ def page_blocks(page: str) -> list[Block]:
     pieces: list[str] = []
     linked = 0
     links = 0
-    section = sections = 0
-    open_tags: list[tuple[str, bool, int]] = []
+    section = sections = names_seen = 0
+    open_tags: list[tuple[str, bool, int, int]] = []
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(text, linked, any(t[1] for t in open_tags), section))
+            blocks.append(Block(text, linked, any(t[1] for t in open_tags), section,
+                                tuple((t[3], t[2]) for t in open_tags if t[3])))
         pieces.clear()
         linked = 0
 
@@ -116,7 +126,7 @@ def page_blocks(page: str) -> list[Block]:
         if ending:
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == tag:
-                    if any(t[1] for t in open_tags[k:]) and tag not in BLOCK_TAGS:
+                    if any(t[1] or t[3] for t in open_tags[k:]) and tag not in BLOCK_TAGS:
                         close()
                     section = open_tags[k][2]
                     del open_tags[k:]
@@ -125,11 +135,12 @@ def page_blocks(page: str) -> list[Block]:
             if tag in SELF_CLOSING and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
             names = " ".join(x for found in NAMES.findall(m[4]) for x in found)
-            away = (tag in BOILERPLATE_TAGS or (tag == "header" and not section) or bool(HIDDEN.search(m[4]))
-                    or (tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(names))))
-            if away and tag not in BLOCK_TAGS:
+            away = tag in BOILERPLATE_TAGS or (tag == "header" and not section) or bool(HIDDEN.search(m[4]))
+            named = tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(names))
+            if (away or named) and tag not in BLOCK_TAGS:
                 close()
-            open_tags.append((tag, away, section))
+            names_seen += named
+            open_tags.append((tag, away, section, names_seen if named else 0))
             if tag in SECTION_TAGS:
                 sections += 1
                 section = sections
@@ -139,8 +150,9 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _first_label(block: Block) -> bool | None:
-    """True for main text, False for boilerplate, None if open."""
+def _first_label(block: Block, sectioned: bool) -> bool | None:
+    """True for main text, False for boilerplate, None if open.  On a page that
+    isn't ``sectioned`` long blocks count as if they stood in an article."""
     if block.boilerplate:
         return False
     size = len(block.text)
@@ -150,15 +162,42 @@ def _first_label(block: Block) -> bool | None:
         return None
     words = block.text.lower().split()
     stop = sum(w in STOP_WORDS for w in words) / len(words)
-    if stop >= STOP_SHARE or (size >= LONG_CHARS and block.section):
+    if stop >= STOP_SHARE or (size >= LONG_CHARS and (block.section or not sectioned)):
         return True
     return None
 
 
+def _judge_names(blocks: list[Block], sectioned: bool) -> None:
+    """Mark blocks in elements whose names mean boilerplate, but for elements
+    that hold most of the page's text with no main text outside.  If articles
+    begin inside an element, only text of other articles counts outside; if
+    none does, all text of other articles counts."""
+    free = [b for b in blocks if not b.boilerplate]
+    sizes: dict[tuple[int, int], int] = {}
+    for b in free:
+        for name in b.named:
+            sizes[name] = sizes.get(name, 0) + max(0, len(b.text) - b.linked)
+    half = sum(max(0, len(b.text) - b.linked) for b in free) / 2
+    cleared: set[tuple[int, int]] = set()
+    for name in sorted(n for n, size in sizes.items() if size > half):
+        nested = any(b.section != name[1] for b in free if name in b.named)
+        outside = [b for b in free if name not in b.named and cleared.issuperset(b.named)]
+        if not any(b.section and _first_label(b, sectioned) if nested else
+                   b.section != name[1] or _first_label(b, sectioned) for b in outside):
+            cleared.add(name)
+    for b in free:
+        b.boilerplate = not cleared.issuperset(b.named)
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, its blocks joined by line feeds."""
     blocks = page_blocks(page or "")
-    labels = [_first_label(b) for b in blocks]
+    sectioned = any(b.section for b in blocks)
+    _judge_names(blocks, sectioned)
+    labels = [_first_label(b, sectioned) for b in blocks]
+    if True not in labels:
+        labels = [True if label is None and b.linked <= MOST_LINKED * len(b.text) else label
+                  for b, label in zip(blocks, labels, strict=True)]
     decided = [k for k, label in enumerate(labels) if label is not None]
     kept = []
     for k, block in enumerate(blocks):

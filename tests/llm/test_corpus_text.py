@@ -175,6 +175,24 @@ def test_page_text_without_boilerplate():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_page_text_inside_wrappers_with_boilerplate_names():
+    text = "The cat sat on the mat and it was warm, so she stayed there for all of the day."
+    comments = f'<div class="comments"><article><p>{"I like it and it is good. " * 9}</p></article></div>'
+    for name in ("layout has-sidebar", "no-comments"):
+        for inner in (f"<article><p>{text}</p></article>", f"<div><p>{text}</p></div>"):
+            page = f'<nav><a href=x>Home</a></nav><div class="{name}">{inner}<div class="sidebar">Of the day</div></div>'
+            assert main_text.main_text(page) == text
+    assert main_text.main_text(f"<article><p>{text}</p></article>{comments}") == text
+    assert main_text.main_text(f'<div class="has-sidebar"><article><p>{text}</p></article>{comments}</div>') == text
+
+
+def test_page_text_without_known_stop_words():
+    line = "Kissa istui matolla koko päivän, koska siellä oli lämmintä. "
+    for text in (line * 3, line):
+        page = f"<nav><a href=x>Koti</a></nav><div><h1>Kissa</h1><p>{text}</p></div><footer>Tekijä</footer>"
+        assert main_text.main_text(page) == "Kissa\n" + text.strip()
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["https://a.Example.ORG/es/1", "https://example.org/en/12?x", "http://x.org/es/", "http://x.com/de/?q",
             "http://com/fr/a#b", "http://x.net/fr/", None, "no scheme", "http://notexample.org/es/", "http://x.org"]
