@@ -3,6 +3,9 @@
 ``STAGES`` lists the stages in order.  Each is a function of ``(spark, docs,
 root)``; what it returns is written as Parquet and read again as the next
 stage's documents.
+
+``doc_id`` may be null or repeated, so from the language stage to the mix each
+row is told apart by a stored ``row_key``.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.llm import languages, mixing, near_duplicates, packing, toxicity
+from rookery.llm.tables import stored
 from rookery.session import fresh_path
 from rookery.sources.lake import read_table
 
@@ -20,6 +24,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 SURE_LANGUAGE = 0.3
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, stored if it is new, so that it stays
+    the same each time the rows are read."""
+    if "row_key" in docs.columns:
+        return docs
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents scored below the toxicity threshold."""
     model = toxicity.learn_toxicity(docs, read_table(spark, root, "labels"))
@@ -29,21 +41,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those in which no language has a
-    share of ``SURE_LANGUAGE``; fill in missing languages."""
+    share of ``SURE_LANGUAGE``; fill in missing languages and number the rows."""
     found = languages.identify_languages(docs, languages.learn_languages(docs), COLUMNS)
     return found.where((F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= SURE_LANGUAGE)).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
+        "lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS, F.monotonically_increasing_id().alias("row_key"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    first = near_duplicates.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    """Keep the first row of each group of near duplicates."""
+    docs = with_row_key(docs)
+    groups = near_duplicates.near_duplicate_groups(docs.select(F.col("row_key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
+    return docs.join(first, "row_key", "left_semi").select(*COLUMNS, "row_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each source's documents as often as its target asks."""
-    return mixing.mixed_texts(docs, mixing.mix_documents(docs)).select(COLUMNS)
+    keyed = with_row_key(docs).withColumnsRenamed({"doc_id": "own_id", "row_key": "doc_id"})
+    mixed = mixing.mixed_texts(keyed, mixing.mix_documents(keyed))
+    return mixed.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
