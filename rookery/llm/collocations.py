@@ -1,13 +1,14 @@
 """Phrases whose words occur together far more often than apart.
 
 Exact counts of all short phrases of a corpus need far more room than the few
-phrases that repeat, so the texts are read twice.  The first pass sums a hash of
-every pair of neighbouring words and of every word; those that reach the least
-frequency become a bit map of bounded size.  The second pass counts the phrases
-that can still be frequent, word for word, in a trie of word ids: under the
-first word lies a hash container for the rest, which bursts into one container
-for each second word when it grows large.  When a task holds too many phrases,
-it writes its largest subtrees out as sorted runs, which Spark merges.
+phrases that repeat, so the texts are read three times.  Two passes sum 32-bit
+hashes: first of words and of pairs of neighbours, then of those triples whose
+pairs are frequent.  Hashes that reach the least frequency become bit maps of
+bounded size.  The last pass counts the phrases found there, word for word, in a
+trie of word ids: under the first word lies a hash container for the rest, which
+bursts into one container for each second word when it grows large.  When a task
+holds too many phrases, it writes its largest subtrees out as sorted runs, which
+Spark merges.
 
 A clash of hashes or a full bit map only lets more phrases into the trie; counts
 stay exact.
@@ -31,7 +32,8 @@ LEAST = 10
 KEPT_SHARE = 50
 TOP = 2000
 BURST = 20_000
-HELD_PHRASES = 1_500_000
+HELD_PHRASES = 400_000
+HELD_HASHES = 2_000_000
 MOST_BITS = 1 << 28
 UNKNOWN = "und"
 
@@ -66,18 +68,34 @@ def cut_phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.nda
     return words.dictionary_encode(), text, joined
 
 
-def _hashed(part: pa.RecordBatch):
-    """Words, their groups and joints, and the hashes of the words and of the
-    pairs that they begin; a pair's hash is 0 at the end of a piece."""
-    words, text, joined = cut_phrases(part.column("text"))
-    groups = part.column("group").dictionary_encode()
-    group = groups.indices.to_numpy()[text]
-    salt = _word_codes(groups.dictionary)[group]
-    codes = words.indices.to_numpy()
-    single = mix(_word_codes(words.dictionary)[codes] + salt)
-    pair = np.zeros(len(codes), np.uint64)
-    pair[:-1] = mix(single[:-1] * np.uint64(3) + single[1:]) * joined[:-1]
-    return words.dictionary, groups.dictionary, codes, group, joined, single, pair
+class _Words:
+    """The words of some texts with the hashes of the phrases they begin.
+
+    ``one``, ``two`` and ``three`` tell where a phrase of that many words begins
+    that can be frequent, as far as the bit maps found so far show.
+    """
+
+    def __init__(self, part: pa.RecordBatch, maps: list[np.ndarray]):
+        words, text, joined = cut_phrases(part.column("text"))
+        groups = part.column("group").dictionary_encode()
+        self.words, self.codes = words.dictionary, words.indices.to_numpy()
+        self.groups, self.group = groups.dictionary, groups.indices.to_numpy()[text]
+        single = mix(_word_codes(self.words)[self.codes] + _word_codes(self.groups)[self.group])
+        pair = mix(single * np.uint64(3) + _next(single))
+        self.hashes = [(h >> np.uint64(32)).astype(np.uint32) for h in (
+            single, pair, mix(pair * np.uint64(5) + _next(_next(single))))]
+        self.one, self.two = np.ones(len(joined), bool), joined
+        if maps:
+            self.one = _is_set(maps[0], self.hashes[0])
+            self.two = joined & self.one & _next(self.one) & _is_set(maps[0], self.hashes[1])
+        self.three = self.two & _next(self.two)
+        if maps[1:]:
+            self.three &= _is_set(maps[1], self.hashes[2])
+
+
+def _next(values: np.ndarray) -> np.ndarray:
+    """Each place's following value, 0 at the end."""
+    return np.append(values[1:], np.zeros(min(1, len(values)), values.dtype))
 
 
 def _word_codes(words: pa.StringArray) -> np.ndarray:
@@ -89,31 +107,42 @@ def _word_codes(words: pa.StringArray) -> np.ndarray:
     return out
 
 
-def _hash_counts(batches):
-    for batch in batches:
-        for part in slices(batch, "text"):
-            *_, single, pair = _hashed(part)
-            keys, n = np.unique(np.concatenate([single, pair[pair != 0]]), return_counts=True)
-            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"])
+def _hash_counts(maps: list[np.ndarray]):
+    """Counts of the hashes that the next bit map is made of."""
+    def summed(held):
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(keys.view(np.int32)), pa.array(n.astype(np.int32))], ["key", "n"])
+
+    def count(batches):
+        held = []
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = _Words(part, maps)
+                held += [found.hashes[2][found.three]] if maps else [found.hashes[0], found.hashes[1][found.two]]
+                if sum(map(len, held)) > HELD_HASHES:
+                    yield summed(held)
+                    held = []
+        if held:
+            yield summed(held)
+    return count
 
 
-def _frequent_bits(rows: DataFrame, least: int) -> np.ndarray:
+def _frequent_bits(rows: DataFrame, maps: list[np.ndarray], least: int) -> np.ndarray:
     """A bit map of the hashes that occur at least ``least`` times: about 16
     bits for each, ``MOST_BITS`` at most."""
-    counts = rows.mapInArrow(_hash_counts, "key long, n int").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = rows.mapInArrow(_hash_counts(maps), "key int, n int").groupBy("key").agg(F.sum("n").alias("n"))
     frequent = stored(counts.where(F.col("n") >= least).select("key"))
     size = min(MOST_BITS, 1 << max(10, (16 * frequent.count()).bit_length()))
-    bit = F.col("key").bitwiseAND(size - 1)
-    filled = (frequent.groupBy(F.shiftright(bit, 6).alias("place"))
-              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow())
+    filled = (frequent.groupBy(F.shiftright(F.col("key").bitwiseAND(size - 1), 6).alias("place"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, key & 63)")).alias("bits")).toArrow())
     bits = np.zeros(size // 64, np.int64)
     bits[filled["place"].to_numpy()] = filled["bits"].to_numpy()
     return bits.view(np.uint64)
 
 
 def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(64 * len(bits) - 1)
-    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+    at = keys & np.uint32(64 * len(bits) - 1)
+    return (bits[at >> np.uint32(6)] >> (at & np.uint32(63)).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 
 class PhraseTrie:
@@ -180,24 +209,18 @@ class _PhraseCounter:
         self.tries: dict[str, PhraseTrie] = {}
         self.totals: Counter = Counter()
 
-    def add(self, part: pa.RecordBatch, bits: np.ndarray) -> None:
-        words, groups, codes, group, joined, single, pair = _hashed(part)
-        some = _is_set(bits, single)
-        two = joined & some & np.append(some[1:], False) & _is_set(bits, pair)
-        three = two.copy()
-        three[:-1] &= two[1:]
-        three[-1:] = False
-        seen = np.unique(codes[some])
-        own = np.zeros(len(words), np.int64)
-        own[seen] = [self.ids.setdefault(w, len(self.ids) + 1) for w in words.take(pa.array(seen)).to_pylist()]
-        ids = np.append(own[codes], [0, 0])
-        for g, name in enumerate(groups.to_pylist()):
-            mine = group == g
+    def add(self, found: _Words) -> None:
+        seen = np.unique(found.codes[found.one])
+        own = np.zeros(len(found.words), np.int64)
+        own[seen] = [self.ids.setdefault(w, len(self.ids) + 1) for w in found.words.take(pa.array(seen)).to_pylist()]
+        ids = np.append(own[found.codes], [0, 0])
+        for g, name in enumerate(found.groups.to_pylist()):
+            mine = found.group == g
             self.totals[name] += int(mine.sum())
-            one_at, two_at, three_at = (np.flatnonzero(found & mine) for found in (some, two, three))
+            one, two, three = (np.flatnonzero(begins & mine) for begins in (found.one, found.two, found.three))
             self.tries.setdefault(name, PhraseTrie()).add(
-                np.concatenate([ids[one_at], ids[two_at], ids[three_at]]),
-                np.concatenate([one_at * 0, ids[two_at + 1] << 32, (ids[three_at + 1] << 32) + ids[three_at + 2]]))
+                np.concatenate([ids[one], ids[two], ids[three]]),
+                np.concatenate([one * 0, ids[two + 1] << 32, (ids[three + 1] << 32) + ids[three + 2]]))
 
     def size(self) -> int:
         return sum(t.size for t in self.tries.values())
@@ -215,12 +238,12 @@ class _PhraseCounter:
                                ["group", "a", "b", "c", "n"]).sort_by([(k, "ascending") for k in "abc"])
 
 
-def _phrase_counts(bits: np.ndarray):
+def _phrase_counts(maps: list[np.ndarray]):
     def count(batches):
         counter = _PhraseCounter()
         for batch in batches:
             for part in slices(batch, "text"):
-                counter.add(part, bits)
+                counter.add(_Words(part, maps))
                 if counter.size() > HELD_PHRASES:
                     for run in counter.runs(HELD_PHRASES // 4 // len(counter.tries)):
                         yield from run.to_batches(10_000)
@@ -242,12 +265,9 @@ def count_phrases(docs: DataFrame, group: str, least: int = LEAST) -> DataFrame:
     rows without a group form one of their own, ``UNKNOWN``.
     """
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col(group).cast("string"), F.lit(UNKNOWN)).alias("group"))
-    bits = docs.sparkSession.sparkContext.broadcast(_frequent_bits(rows, least))
-
-    def count(batches):
-        return _phrase_counts(bits.value)(batches)
-
-    counts = rows.mapInArrow(count, "group string, a string, b string, c string, n long")
+    maps = [_frequent_bits(rows, [], least)]
+    maps.append(_frequent_bits(rows, maps, least))
+    counts = rows.mapInArrow(_phrase_counts(maps), "group string, a string, b string, c string, n long")
     return stored(counts.groupBy("group", "a", "b", "c").agg(F.sum("n").alias("n")).where(
         (F.col("n") >= least) | (F.col("a") == "")))
 
