@@ -168,7 +168,12 @@ def bronze_games(records: DataFrame) -> DataFrame:
     Columns: game_id, first_line_id, file_name, the header columns, the
     result columns, total_moves (move pairs) and plies.
     """
-    games = unique_games(records)
+    return typed_games(unique_games(records))
+
+
+def typed_games(games: DataFrame) -> DataFrame:
+    """Typed games with their plies, from tagged records that each have a
+    ``game_id`` of their own."""
     staged = games.select(
         "game_id", "first_line_id", "file_name", "tags",
         ply_array(F.col("record_text"), F.col("_header")).alias("_scored"))
@@ -182,6 +187,28 @@ def bronze_games(records: DataFrame) -> DataFrame:
     )
 
 
+def paired_moves(bronze: DataFrame) -> DataFrame:
+    """Bronze games with ``white_moves`` and ``black_moves`` instead of plies.
+
+    Both have one element for each pair of moves; Black's last is NULL when
+    White moved last."""
+    plies = F.transform("plies", lambda p: p.dropFields("ply", "color"))
+    games = bronze.withColumn("_plies", plies)
+    whites = F.filter("_plies", lambda p, i: i % 2 == 0)
+    blacks = F.filter("_plies", lambda p, i: i % 2 == 1)
+    return games.withColumn("white_moves", whites).withColumn(
+        "black_moves", F.zip_with("white_moves", blacks, lambda w, b: b)).drop("_plies", "plies", "total_moves")
+
+
+def polled_games(polls: DataFrame) -> DataFrame:
+    """Bronze games from the PGN text of finished games polled from the web API,
+    one row per ``game_id``, which is the poll's own id."""
+    text = F.regexp_replace(F.coalesce("game.pgn", F.lit("")), r"\A\uFEFF|\r(?=\n|\z)", "")
+    records = polls.select("game_id", F.lit(None).cast("string").alias("file_name"),
+                           F.lit(None).cast("long").alias("first_line_id"), text.alias("record_text"))
+    return typed_games(with_tags(records))
+
+
 def game_plies(bronze: DataFrame) -> DataFrame:
     """One row per game and ply."""
     return bronze.select("game_id", F.inline("plies")).select("game_id", *PLY_FIELDS)

@@ -29,7 +29,12 @@ def order_live_moves(moves: DataFrame, delay_seconds: int = 60) -> DataFrame:
                             maxes={"_high": (F.col("event_ts"), False)})
     late = F.coalesce(F.col("event_ts") < F.col("_high") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"),
                       F.lit(False))
-    flagged = scanned.withColumn("is_late", late)
+    return number_moves(scanned.withColumn("is_late", late))
+
+
+def number_moves(flagged: DataFrame) -> DataFrame:
+    """Moves split by ``is_late``, each once; those in time numbered per game by
+    event time, with the position before them."""
     distinct = flagged.groupBy("game_id", "event_ts", "fen", "is_late").agg(
         F.min_by("lm", "msg_id").alias("lm"), F.min("msg_id").alias("msg_id"))
     on_time = distinct.filter(~F.col("is_late"))

@@ -42,13 +42,30 @@ def _event(color: str) -> Column:
                     _side_moves(color).alias("moves"))
 
 
-def player_events(games: DataFrame) -> DataFrame:
+def player_events(games: DataFrame, *more: str) -> DataFrame:
     """Two events per decoded game: the side's player, scope, time, result,
-    rating and its own moves (upper-cased piece and move type)."""
-    out = games.select("game_id", "game_type", feed_scope(F.col("game_type")).alias("scope"), "ts",
+    rating and its own moves (upper-cased piece and move type), and ``more``
+    columns of the game."""
+    out = games.select(*more, "game_id", "game_type", feed_scope(F.col("game_type")).alias("scope"), "ts",
                        F.inline(F.array(_event("WHITE"), _event("BLACK"))))
     return out.select("game_id", "color", "player", "scope", "ts", "result", "moves",
-                      "rating", "game_type")
+                      "rating", "game_type", *more)
+
+
+def with_key_moves(events: DataFrame) -> DataFrame:
+    """Events with only those moves that profiles count: castlings, checks and
+    the last one, which sets the game's phases.  A handful of moves goes through
+    the shuffles that follow instead of the whole game."""
+    moves = F.col("moves")
+    counted = F.filter(moves, lambda m: is_check(m) | m["move_type"].isin(*CASTLING_SIDES.values()))
+    last = F.slice(moves, -1, 1)
+    ends = F.try_element_at(counted, F.lit(-1)).eqNullSafe(F.try_element_at(moves, F.lit(-1)))
+    return events.withColumn("moves", F.when(ends, counted).otherwise(
+        F.concat(counted, last)))
+
+
+def is_check(move: Column) -> Column:
+    return F.coalesce(move["is_check"], F.lit(False)) | F.coalesce(move["move_type"] == "CHECK", F.lit(False))
 
 
 def move_phases(events: DataFrame) -> DataFrame:
@@ -222,9 +239,6 @@ def castling_stats(recent: DataFrame) -> DataFrame:
 
 
 def _game_checks(recent: DataFrame) -> DataFrame:
-    def is_check(m: Column) -> Column:
-        return F.coalesce(m["is_check"], F.lit(False)) | (m["move_type"] == "CHECK")
-
     return recent.select(*PROFILE_KEYS, "game_id", "result",
                          F.size(F.filter("moves", is_check)).alias("checks"))
 
@@ -309,6 +323,28 @@ def combined_profile(recent: DataFrame) -> DataFrame:
                       "streak_result", "streak_number", "number_of_checks", "checks_per_game")
 
 
+def profile_documents(recent: DataFrame) -> DataFrame:
+    """One document per scope and player with a recent game: form, what follows
+    the current streak, predictive streaks, castlings, checks, and the piece and
+    phase that check best."""
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.select(F.struct(*PROFILE_KEYS).alias("_key"), *[c for c in df.columns if c not in PROFILE_KEYS])
+
+    def listed(df: DataFrame, name: str) -> DataFrame:
+        row = F.struct(*[c for c in df.columns if c not in PROFILE_KEYS])
+        return df.groupBy(*PROFILE_KEYS).agg(F.sort_array(F.collect_list(row)).alias(name))
+
+    def nested(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*PROFILE_KEYS, F.struct(*[c for c in df.columns if c not in PROFILE_KEYS]).alias(name))
+
+    out = keyed(recent_form(recent))
+    for part in (streak_transitions(recent), listed(predictive_streaks(recent), "predictive_streaks"),
+                 listed(castling_stats(recent), "castling"), check_stats(recent),
+                 nested(best_checking_piece(recent), "best_piece"), nested(best_checking_phase(recent), "best_phase")):
+        out = out.join(keyed(part), "_key", "left")
+    return out.select("_key.player", "_key.scope", *[c for c in out.columns if c != "_key"])
+
+
 def form_vs_history(recent_form_summed: DataFrame, history: DataFrame) -> DataFrame:
     """Recent win percentage against the player's archive win percentage."""
     hist = history.filter(F.col("player").isNotNull()).groupBy("player").agg(

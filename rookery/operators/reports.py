@@ -15,11 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.chess import BLACK_WON, WHITE_WON, day_period, game_phase
+from rookery.functions.chess import BLACK_WON, QUALITIES, WHITE_WON, day_period, game_phase
 from rookery.functions.chess import DRAW as DRAWN_RESULT
 from rookery.functions.time import day_chunk, utc_date, utc_hour
 from rookery.operators.players import WIN, LOSS, DRAW
 from rookery.operators.sequence import runs, sequence_scan
+from rookery.operators.silver import annotate_plies
 
 MEASURES = [("win", "white_win"), ("loss", "black_win"), ("draw", "draw")]
 
@@ -383,3 +384,47 @@ def most_active_players(initial: DataFrame, k: int = 15) -> DataFrame:
         return counts.orderBy(F.col("n").desc(), F.col("player").asc()).limit(k)
     both = top("white").unionByName(top("black"))
     return both.groupBy("player").agg(F.sum("n").cast("bigint").alias("total_games_played"))
+
+
+def opening_shift(games: DataFrame) -> DataFrame:
+    """Per opening, how often it was played and how those games ended, in games
+    whose ``source`` is api (new) and archive (past)."""
+    new, past = F.col("source") == "api", F.col("source") == "archive"
+    totals = games.agg(count_if(new).alias("new"), count_if(past).alias("past")).first()
+    per = games.groupBy("opening").agg(*[
+        count_if(cond & outcome).alias(f"{name}{tag}")
+        for name, cond in (("new", new), ("past", past))
+        for tag, outcome in (("_games", F.lit(True)), ("_white", F.col("result") == WHITE_WON),
+                             ("_draw", F.col("result") == DRAWN_RESULT))])
+
+    def share(part: str | Column, whole: Column) -> Column:
+        return F.try_divide(F.col(part).cast("double"), whole.cast("double"))
+
+    per = per.withColumns({f"{name}_share": share(f"{name}_games", F.lit(totals[name])) for name in ("new", "past")})
+    return per.select(
+        "opening", "new_games", "past_games", "new_share", "past_share",
+        (F.col("new_share") - F.col("past_share")).alias("share_change"),
+        *[share(f"{name}_{tag}", F.col(f"{name}_games")).alias(f"{name}_{tag}{word}_share")
+          for tag, word in (("white", "_win"), ("draw", "")) for name in ("new", "past")])
+
+
+def player_quality_shift(games: DataFrame) -> DataFrame:
+    """Per player and move quality, the number and share of the player's moves in
+    new and in past games, among games that have evaluations.
+
+    Players without moves in new games are left out."""
+    rated = games.where(F.exists("plies", lambda p: p["eval"].isNotNull()))
+    moves = rated.select("source", "white", "black", F.inline(annotate_plies(F.col("plies")))).select(
+        (F.col("source") == "api").alias("new"), "quality",
+        F.when(F.col("color") == "White", F.col("white")).otherwise(F.col("black")).alias("player"))
+    counts = moves.groupBy("player").agg(
+        count_if(F.col("new")).alias("all_new"), count_if(~F.col("new")).alias("all_past"),
+        *[count_if((F.col("quality") == q) & cond).alias(f"{q}_{name}")
+          for q in QUALITIES for name, cond in (("new", F.col("new")), ("past", ~F.col("new")))])
+    rows = counts.where("all_new > 0").select("player", "all_new", "all_past", F.inline(F.array(*[
+        F.struct(F.lit(q).alias("quality"), F.col(f"{q}_new").alias("new_moves"), F.col(f"{q}_past").alias("past_moves"))
+        for q in QUALITIES])))
+    shares = rows.withColumn("new_share", F.col("new_moves") / F.col("all_new")).withColumn(
+        "past_share", F.try_divide(F.col("past_moves").cast("double"), F.col("all_past").cast("double")))
+    return shares.select("player", "quality", "new_moves", "past_moves", "new_share", "past_share",
+                         (F.col("new_share") - F.col("past_share")).alias("share_change"))

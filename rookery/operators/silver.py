@@ -187,13 +187,11 @@ def silver_games(bronze: DataFrame) -> DataFrame:
     statistics; ratings and time control are dropped."""
     games = with_annotated_plies(bronze)
     plies = F.col("plies")
-    stats = eval_stats_columns(plies)
-    stats[-1] = stats[-1].cast("decimal(9,2)").alias("max_eval_swing")
     return games.select(
         "game_id", "game_type", "total_moves", "start_ts", "is_rated", "opening", "eco",
         "white", "black", "result", "white_diff", "black_diff",
         rating_columns(F.col("white_elo"), F.col("black_elo"))[1],
-        *stats,
+        *eval_stats_columns(plies),
         *time_stats_columns(plies),
         piece_stats(plies, "White").alias("white_pieces"),
         piece_stats(plies, "Black").alias("black_pieces"),

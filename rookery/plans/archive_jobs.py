@@ -16,6 +16,7 @@ from rookery.plans.layers import materialized
 from rookery.session import output_path
 from rookery.sources import archive
 from rookery.sources.lake import read_table
+from rookery.sources.polled import latest_polls, parse_polled
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +35,35 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
                         lambda: ingest.bronze_games(records(spark, root)))
 
 
+BRONZE_COLUMNS = [
+    "game_id", "game_type", "is_rated", "white", "black", "white_elo", "black_elo", "start_ts", "tc_initial",
+    "tc_increment", "opening", "eco", "result", "winner_name", "winner_color", "termination", "white_diff",
+    "black_diff", "white_moves", "black_moves"]
+
+
+def bronze_games(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze layer: typed headers, result and both sides' moves of each game."""
+    return ingest.paired_moves(bronze(spark, root)).select(BRONZE_COLUMNS)
+
+
+def extended_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze games of the archive, ``source`` archive, and the polled games that
+    it lacks, ``source`` api; stored once per version of both."""
+    def build() -> DataFrame:
+        archived = bronze(spark, root)
+        polled = latest_polls(parse_polled(read_table(spark, root, "api_exports"))).join(
+            archived.select("game_id"), "game_id", "left_anti")
+        return archived.withColumn("source", F.lit("archive")).unionByName(
+            ingest.polled_games(polled).withColumn("source", F.lit("api")))
+    return materialized(spark, "extended_bronze_games",
+                        [f"{root}/pgn_lines.parquet", f"{root}/api_exports.parquet"], build)
+
+
+def append_polled_games(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze layer extended with newly polled finished games."""
+    return ingest.paired_moves(extended_bronze(spark, root)).select(*BRONZE_COLUMNS, "source")
+
+
 def land_raw_archive(spark: SparkSession, root: str) -> DataFrame:
     """Land the export files as text and check every line arrived."""
     landed = archive.land_raw_archive(lines(spark, root), output_path(spark, "raw", "pgn"))
@@ -93,9 +123,8 @@ def silver_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_games(spark: SparkSession, root: str) -> DataFrame:
     """The per-game silver table, stored partitioned by game type."""
-    df = materialized(spark, "silver_games", [f"{root}/pgn_lines.parquet"],
-                      lambda: silver.silver_games(bronze(spark, root)), ["game_type"], ["game_id"])
-    return df.select(*silver.silver_games(bronze(spark, root)).columns)
+    return materialized(spark, "silver_games", [f"{root}/pgn_lines.parquet"],
+                        lambda: silver.silver_games(bronze(spark, root)), ["game_type"], ["game_id"])
 
 
 def ply_eval_swings(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,7 @@ def events(spark: SparkSession, root: str) -> DataFrame:
 
 def recent(spark: SparkSession, root: str, as_of: dt.datetime = PROFILE_AS_OF,
            days: int = PROFILE_DAYS) -> DataFrame:
-    return profiles.recent_games(events(spark, root), as_of, days)
+    return profiles.recent_games(profiles.with_key_moves(events(spark, root)), as_of, days)
 
 
 def player_events(spark: SparkSession, root: str) -> DataFrame:

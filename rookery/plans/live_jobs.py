@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators import live
-from rookery.session import checkpoint_dir, fresh_path, output_path
+from rookery.session import fresh_path
 from rookery.sources.lake import read_table
 from rookery.sources.live import (SPLIT_COLUMNS, accepted_events, best_position_evals,
                                   parse_live_feed, rejected_events)
-from rookery.streaming.runner import read_table_stream, run_batches
+from rookery.streaming.keyed_state import split_late_moves
+from rookery.streaming.runner import read_table_stream, run_batches, run_to_files
 
 ORDER_DELAY_SECONDS = 60
 
@@ -45,17 +46,20 @@ def split_live_feed(spark: SparkSession, root: str) -> DataFrame:
     return split.select(*SPLIT_COLUMNS)
 
 
-def order_live_moves(spark: SparkSession, root: str,
-                     delay_seconds: int = ORDER_DELAY_SECONDS) -> DataFrame:
-    """On-time moves in order with their previous position; late moves go
-    to their own output."""
-    checkpoint_dir(spark)
-    ordered = live.order_live_moves(moves(spark, root), delay_seconds).checkpoint()
-    ordered.filter(~F.col("is_late")).write.mode("overwrite").parquet(
-        output_path(spark, "live", "ordered_moves"))
-    ordered.filter(F.col("is_late")).write.mode("overwrite").parquet(
-        output_path(spark, "live", "late_moves"))
-    return ordered
+def order_live_moves(spark: SparkSession, root: str, delay_seconds: int = ORDER_DELAY_SECONDS,
+                     folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """On-time moves in order with their previous position; late moves go to an
+    output of their own.
+
+    Lateness is judged as the moves arrive, by state kept for each game under
+    ``folder``.  A run with the folder of an earlier one goes on where that
+    stopped and gives the same split as a single run.
+    """
+    out = folder or fresh_path(spark, "streams", "order_live_moves")
+    stream = parse_live_feed(read_table_stream(spark, f"{root}/live_feed.parque[t]", max_files))
+    split = split_late_moves(stream.where("kind = 'move'"), delay_seconds)
+    run_to_files(split, f"{out}/moves", f"{out}/checkpoint", partition_by=("is_late",))
+    return live.number_moves(spark.read.schema(split.schema).parquet(f"{out}/moves"))
 
 
 def on_time_moves(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from rookery.functions.chess import game_style
 from rookery.operators import reports, silver
+from rookery.operators.material import material_deficits
 from rookery.operators.players import side_struct, piece_scores as piece_score_rows, player_games
-from rookery.plans.archive_jobs import bronze, records, silver_daily_layer
+from rookery.plans.archive_jobs import bronze, extended_bronze, records, silver_daily_layer
 from rookery.operators import ingest
 from rookery.session import checkpoint_dir, output_path
 from rookery.sources.lake import write_report
@@ -197,7 +198,20 @@ def comeback_wins(spark: SparkSession, root: str, threshold: float = -0.5) -> Da
     return reports.comeback_wins(rows)
 
 
-def piece_score_table(spark: SparkSession, root: str) -> DataFrame:
-    return piece_score_rows(bronze(spark, root))
+def material_deficit_wins(spark: SparkSession, root: str) -> DataFrame:
+    """Games in which a player had less material than the opponent after a move
+    of their own, and wins among them."""
+    games = bronze(spark, root).withColumn("found", material_deficits(F.col("plies")))
+    sides = F.array(*[side_struct(color, {"behind": F.col(f"found.{color.lower()}_behind")})
+                      for color in ("White", "Black")])
+    return reports.comeback_wins(games.select(F.inline(sides)))
 
 
+def opening_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Popularity and success of openings in newly polled games against the archive."""
+    return reports.opening_shift(extended_bronze(spark, root))
+
+
+def player_quality_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each player's moves in newly polled games against the archive."""
+    return reports.player_quality_shift(extended_bronze(spark, root))

@@ -1,9 +1,7 @@
 """Streaming jobs over the finished-game feed.
 
-The feed is read as a stream of files.  Each game counts once, however late it
-is published or delivered again: the ids of the games seen are kept as keyed
-state without a time limit.  Event-time aggregations carry no watermark
-either; their state is one row per game type and window.
+The feed is read as a stream of files and every accepted delivery is stored.  A
+game counts once, as last delivered, however late it is published or sent again.
 
 Each job function replays the feed into fresh output and checkpoint folders
 and returns the result read back; a production deployment keeps one
@@ -19,8 +17,8 @@ from rookery.session import fresh_path
 from rookery.sources.feed import (FLAT_COLUMNS, accepted_messages, decode_game_feed,
                                   latest_deliveries, rejected_messages, typed_games)
 from rookery.sources.lake import read_table
-from rookery.streaming.runner import (read_table_stream, run_batches, run_complete,
-                                      run_to_files)
+from rookery.streaming import keyed_state
+from rookery.streaming.runner import read_table_stream, run_batches, run_to_files
 
 LONG_GAME_PAIRS = 60
 
@@ -65,10 +63,10 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
         "source", "msg_id", "topic", "publish_ts", "reason", "payload")
 
 
-def decoded_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Accepted games as a stream, one per game id."""
-    raw = read_table_stream(spark, feed_pattern(root), max_files)
-    return accepted_messages(raw).dropDuplicates(["game_id"])
+def delivered_games(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The games of the feed alone, read as a stream, each as last delivered."""
+    stream = accepted_messages(read_table_stream(spark, feed_pattern(root)))
+    return latest_deliveries(store_stream(stream, name), "msg_id")
 
 
 def hourly_counts(games: DataFrame) -> DataFrame:
@@ -95,19 +93,12 @@ def sliding_counts(games: DataFrame) -> DataFrame:
 
 def games_per_type_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Finished games per type in fixed one-hour event-time windows."""
-    out = fresh_path(spark, "streams", "games_per_type_hourly")
-    run_complete(hourly_counts(decoded_stream(spark, root)), f"{out}/result", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return hourly_counts(delivered_games(spark, root, "games_per_type_hourly"))
 
 
 def games_sliding_window(spark: SparkSession, root: str) -> DataFrame:
     """Finished games and mean rating in sliding one-hour windows."""
-    out = fresh_path(spark, "streams", "games_sliding_window")
-    run_complete(sliding_counts(decoded_stream(spark, root)), f"{out}/result", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
-
-
-ROUTES = ["rated", "casual", "long"]
+    return sliding_counts(delivered_games(spark, root, "games_sliding_window"))
 
 
 def route_conditions() -> dict:
@@ -119,39 +110,20 @@ def route_conditions() -> dict:
     }
 
 
-def fan_out(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Write one micro-batch to every route whose condition a game meets,
-    from one cached read of the batch; each route's output for a batch id is
-    replaced on replay, so re-running a batch is idempotent."""
-    batch.persist()
-    try:
-        for route, cond in route_conditions().items():
-            (batch.filter(cond).select(F.lit(route).alias("route"), "game_id", "game_type", "ts")
-             .write.mode("overwrite").parquet(f"{target}/{route}/batch_id={batch_id}"))
-    finally:
-        batch.unpersist()
+def fan_out(games: DataFrame) -> DataFrame:
+    """One row per game and route whose condition it meets."""
+    routes = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in route_conditions().items()]),
+                      lambda route: route.isNotNull())
+    return games.select(F.explode(routes).alias("route"), "game_id", "game_type", "ts")
 
 
 def fan_out_finished_games(spark: SparkSession, root: str) -> DataFrame:
-    """Route every decoded game to the rated, casual and long outputs."""
-    out = fresh_path(spark, "streams", "fan_out_finished_games")
-    target = f"{out}/routes"
-    run_batches(decoded_stream(spark, root), f"{out}/checkpoint",
-                lambda b, i: fan_out(b, i, target))
-    parts = [spark.read.parquet(f"{target}/{r}") for r in ROUTES
-             if _has_output(spark, f"{target}/{r}")]
-    routed = parts[0]
-    for part in parts[1:]:
-        routed = routed.unionByName(part)
-    first = routed.groupBy("route", "game_id").agg(
-        F.min_by(F.struct("game_type", "ts"), "batch_id").alias("r"))
-    return first.select("route", "game_id", "r.game_type", "r.ts")
-
-
-def _has_output(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """Send every game to the rated, casual and long outputs that it fits; each
+    output is a folder of its own."""
+    target = fresh_path(spark, "streams", "fan_out_finished_games", "routes")
+    routed = fan_out(delivered_games(spark, root, "fan_out_finished_games"))
+    routed.write.partitionBy("route").parquet(target)
+    return spark.read.schema(routed.schema).parquet(target).select(*routed.columns)
 
 
 def routed_game_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -213,3 +185,17 @@ def game_records_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Round-trip the decoded games' flat columns through CSV and JSON files."""
     games = decode_game_feed(read_table(spark, root, "game_feed")).select(*FLAT_COLUMNS)
     return records_roundtrip(games, fresh_path(spark, "streams", "game_records_roundtrip"))
+
+
+def delayed_rating_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's rating total at every game, once the feed's clock is two
+    seconds past it."""
+    stream = accepted_messages(read_table_stream(spark, feed_pattern(root))).dropDuplicates(["game_id"])
+    return store_stream(keyed_state.delayed_rating_totals(stream), "delayed_rating_totals")
+
+
+def profile_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's games of the last seven days per scope, every minute of the
+    feed's clock, with an empty marker when they have run out."""
+    stream = accepted_messages(read_table_stream(spark, feed_pattern(root)))
+    return store_stream(keyed_state.profile_snapshots(stream), "profile_snapshots")

@@ -1,12 +1,11 @@
 """Rolling player profiles maintained from the finished-game stream.
 
-Every micro-batch appends its player events to an event table (stored
-under its batch id, so a replayed batch replaces itself), finds the
-(scope, player) profiles the batch touched, recomputes only those from the
-player's events in the seven days before the profile instant, and stores
-them as a change set.  The profile store is the latest change per player and
-scope, pivoted to one sub-document per scope: a player's other scopes stay as
-they were.
+Every micro-batch appends its player events, cut down to the moves that profiles
+count, to a table of events.  It then finds the profiles that the batch can have
+changed, computes only those anew and stores them as a change set under the
+batch id, so that a replayed batch replaces itself.  The stored profile is the
+latest change of each player and scope: the player's other scopes stay as they
+were.
 """
 
 from __future__ import annotations
@@ -18,51 +17,55 @@ from pyspark.sql import functions as F
 
 from rookery.functions.chess import FEED_SCOPES, OTHERS_SCOPE, SUMMED_SCOPE
 from rookery.operators import profiles
-from rookery.session import fresh_path
-from rookery.streaming.feed_streams import decoded_stream
-from rookery.streaming.runner import run_batches
+from rookery.session import checkpoint_dir, fresh_path
+from rookery.sources.feed import accepted_messages
+from rookery.streaming.feed_streams import feed_pattern
+from rookery.streaming.runner import read_table_stream, run_batches
 
 SCOPES = [*FEED_SCOPES, OTHERS_SCOPE, SUMMED_SCOPE]
+AS_OF = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 
 
-def profile_documents(recent: DataFrame) -> DataFrame:
-    """One profile sub-document per scope and player."""
-    keys = ["scope", "player"]
+def maintain_profiles(deliveries: DataFrame, folder: str, as_of: dt.datetime = AS_OF, days: int = 7) -> DataFrame:
+    """Bring the profiles under ``folder`` up to date with a stream of accepted
+    deliveries and return them, one row per player and scope.
 
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        cols = [c for c in df.columns if c not in keys]
-        return df.select(F.struct(*keys).alias("_k"), F.struct(*cols).alias(name))
+    Only a game's last delivery counts.  When it names other players or another
+    time than an earlier one, the profiles of that one are computed anew too.
+    """
+    spark = deliveries.sparkSession
+    checkpoint_dir(spark)
 
-    form = profiles.recent_form(recent)
-    out = form.select(F.struct(*keys).alias("_k"), "scope", "player",
-                      F.struct("total_games_played", "total_wins", "win_percentage").alias("form"))
-    for name, df in (("streak", profiles.current_streak(recent)),
-                     ("checks", profiles.check_stats(recent))):
-        out = out.join(keyed(df, name), "_k", "left")
-    return out.drop("_k")
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        arrived = f"{folder}/events/batch_id={batch_id}"
+        profiles.with_key_moves(profiles.player_events(batch, "msg_id")).write.mode("overwrite").parquet(arrived)
+        events = spark.read.parquet(f"{folder}/events").drop("batch_id")
+        changed = events.join(spark.read.parquet(arrived).select("game_id").distinct(), "game_id", "left_semi")
+        touched = profiles.recent_games(changed, as_of, days).select(F.struct("player", "scope").alias("_key")).distinct()
+        last = events.groupBy("game_id").agg(F.max("msg_id").alias("msg_id"))
+        recent = profiles.recent_games(events.join(last, ["game_id", "msg_id"], "left_semi"), as_of, days)
+        mine = recent.withColumn("_key", F.struct("player", "scope")).join(touched, "_key", "left_semi").drop("_key")
+        documents = profiles.profile_documents(mine.checkpoint())
+        document = F.struct(*[c for c in documents.columns if c not in ("player", "scope")])
+        (touched.join(documents.select(F.struct("player", "scope").alias("_key"), document.alias("document")),
+                      "_key", "left").select("_key.*", "document")
+         .write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}"))
 
+    run_batches(deliveries, f"{folder}/checkpoint", upsert)
+    latest = spark.read.parquet(f"{folder}/changes").groupBy("player", "scope").agg(
+        F.max_by(F.struct("document"), "batch_id").alias("last"))
+    return latest.where("last.document is not null").select("player", "scope", "last.document.*")
 
-def upsert_profiles(spark: SparkSession, root: str,
-                    as_of: dt.datetime = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc),
-                    days: int = 7) -> DataFrame:
-    """Maintain the profile store from the stream; return it per player."""
-    out = fresh_path(spark, "streams", "player_profiles")
-    events_path, changes_path = f"{out}/events", f"{out}/changes"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        events = profiles.player_events(batch)
-        events.write.mode("overwrite").parquet(f"{events_path}/batch_id={batch_id}")
-        history = spark.read.parquet(events_path).drop("batch_id")
-        touched = (profiles.recent_games(events, as_of, days)
-                   .select(F.struct("scope", "player").alias("_k")).distinct())
-        recent = profiles.recent_games(history, as_of, days) \
-            .withColumn("_k", F.struct("scope", "player")) \
-            .join(touched, "_k", "left_semi").drop("_k")
-        (profile_documents(recent).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}"))
+def player_profile_documents(spark: SparkSession, root: str, folder: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Every stored profile as it stands after all deliveries of the feed."""
+    deliveries = accepted_messages(read_table_stream(spark, feed_pattern(root), max_files))
+    return maintain_profiles(deliveries, folder or fresh_path(spark, "streams", "player_profiles"))
+
 
-    run_batches(decoded_stream(spark, root), f"{out}/checkpoint", upsert)
-    changes = spark.read.parquet(changes_path)
-    latest = changes.groupBy("player", "scope").agg(
-        F.max_by(F.struct("form", "streak", "checks"), "batch_id").alias("doc"))
-    return latest.groupBy("player").pivot("scope", SCOPES).agg(F.first("doc"))
+def upsert_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The profile store with one row per player and one column per scope."""
+    documents = player_profile_documents(spark, root)
+    document = F.struct(*[c for c in documents.columns if c not in ("player", "scope")])
+    return documents.groupBy("player").pivot("scope", SCOPES).agg(F.first(document))
