@@ -27,12 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rookery.llm.tables import stored
 from rookery.llm.textbytes import slices, text_buffers
 from rookery.session import fresh_path
 from rookery.sources.lake import read_table
 
-LEXICON_WORDS = 200_000
-HELD_WORDS = 400_000
+LEXICON_WORDS = 100_000
+HELD_WORDS = 200_000
+MERGED_AT_ONCE = 2000
+DECODED_AT_ONCE = 200
 
 _OTHER, _BLANK, _LETTER, _MARK, _DIGIT = range(5)
 _KIND = np.zeros(256, np.uint8)
@@ -114,10 +117,10 @@ class Lexicon:
         self._arcs, self._goes_to, self._adds = (column[k].to_numpy() for k in ("arcs", "goes_to", "adds"))
 
     @staticmethod
-    def packed(words: list[str], ids: list[list[int]]) -> bytes:
+    def packed(words: list[str], ids: pa.ListArray) -> bytes:
         """The file's content for ``words`` in order of their UTF-8 bytes."""
         parts = compile_automaton([w.encode() for w in words])
-        columns = {k: pa.array(v) for k, v in parts.items()} | {"ids": pa.array(ids, pa.list_(pa.int32()))}
+        columns = {k: pa.array(v) for k, v in parts.items()} | {"ids": ids}
         batch = pa.record_batch([pa.ListArray.from_arrays([0, len(c)], c) for c in columns.values()], list(columns))
         sink = pa.BufferOutputStream()
         with pa.ipc.new_file(sink, batch.schema) as file:
@@ -166,17 +169,23 @@ def _word_counts(batches):
 
 
 def learn_lexicon(docs: DataFrame, tokenizer_file: str, most: int = LEXICON_WORDS) -> str:
-    """Count the words of all texts, compile the ``most`` frequent ones into a
-    file in the shared folder, send it to all executors and return its name.
+    """Count the words of all texts, compile the frequent ones, ``most`` at most,
+    into a file in the shared folder, send it to all executors and return its name.
 
     The lexicon's size only changes how fast texts are encoded, never the ids.
     """
-    spark = docs.sparkSession
-    frequent = (docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word")
-                .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most))
-    words = sorted([r["word"] for r in frequent.select("word").collect()], key=str.encode)
-    codes = Tokenizer.from_file(tokenizer_file).encode_batch_fast(words, add_special_tokens=False)
-    return _share_file(spark, Lexicon.packed(words, [c.ids for c in codes]))
+    counts = stored(docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n")).where("n > 1"))
+    least, held = 2, 0
+    for r in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        held += r["words"]
+        if held > most:
+            least = r["n"] + 1
+            break
+    frequent = counts.where(F.col("n") >= least).select("word").toArrow().column("word").to_pylist()
+    words = sorted(frequent, key=str.encode)
+    tokenizer = _load_tokenizer(_read_text(tokenizer_file))
+    return _share_file(docs.sparkSession, Lexicon.packed(words, _merged(tokenizer, words)))
 
 
 def _share_file(spark: SparkSession, content: bytes) -> str:
@@ -198,6 +207,15 @@ def _load_tokenizer(tokenizer_json: str) -> Tokenizer:
     return tokenizer
 
 
+def _merged(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """Token ids of each word, merged by the tokenizer in small groups, since its
+    results take far more room than the ids."""
+    parts = [pa.array([code.ids for code in tokenizer.encode_batch_fast(
+        words[start:start + MERGED_AT_ONCE], add_special_tokens=False)], pa.list_(pa.int32()))
+        for start in range(0, len(words), MERGED_AT_ONCE)]
+    return pa.concat_arrays([*parts, pa.array([], pa.list_(pa.int32()))])
+
+
 def _encoder(tokenizer_json: str, lexicon_name: str):
     def encode(batches):
         tokenizer, lexicon = _load_tokenizer(tokenizer_json), Lexicon(SparkFiles.get(lexicon_name))
@@ -207,10 +225,8 @@ def _encoder(tokenizer_json: str, lexicon_name: str):
                 coded = words.dictionary_encode()
                 place = lexicon.find(coded.dictionary)
                 new = place < 0
-                unseen = tokenizer.encode_batch_fast(
-                    coded.dictionary.filter(pa.array(new)).to_pylist(), add_special_tokens=False)
-                ids = pa.concat_arrays([lexicon.ids.take(pa.array(place[~new])),
-                                        pa.array([c.ids for c in unseen], pa.list_(pa.int32()))])
+                unseen = _merged(tokenizer, coded.dictionary.filter(pa.array(new)).to_pylist())
+                ids = pa.concat_arrays([lexicon.ids.take(pa.array(place[~new])), unseen])
                 order = np.empty(len(place), np.int64)
                 order[np.flatnonzero(~new)] = np.arange(len(place) - len(unseen))
                 order[np.flatnonzero(new)] = np.arange(len(place) - len(unseen), len(place))
@@ -225,13 +241,16 @@ def _decoder(tokenizer_json: str):
         tokenizer = _load_tokenizer(tokenizer_json)
         tokens = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
         for batch in batches:
-            ids = batch.column("ids")
-            if tokenizer.decoder is None:
-                shown = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), tokens.take(ids.flatten()))
-                texts = pc.binary_join(shown, " ")
-            else:
-                texts = pa.array(tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
-            yield pa.record_batch([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
+            for start in range(0, batch.num_rows, DECODED_AT_ONCE):
+                part = batch.slice(start, DECODED_AT_ONCE)
+                ids = part.column("ids")
+                if tokenizer.decoder is None:
+                    shown = pa.ListArray.from_arrays(
+                        pc.subtract(ids.offsets, ids.offsets[0]), tokens.take(ids.flatten()))
+                    texts = pc.binary_join(shown, " ")
+                else:
+                    texts = pa.array(tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+                yield pa.record_batch([*part.columns, texts], names=[*batch.schema.names, "decoded"])
     return decode
 
 
@@ -260,12 +279,22 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.mapInArrow(_decoder(_read_text(tokenizer_file)), schema)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, lexicon_name: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """What ``decode_documents`` gives for ``encode_documents``, in one pass of
+    the same worker processes."""
+    tokenizer_json = _read_text(tokenizer_file)
+    encode, decode = _encoder(tokenizer_json, lexicon_name), _decoder(tokenizer_json)
+    rows = docs.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
+    schema = docs.select(*keep, F.array(F.lit(0)).alias("ids"), F.lit("").alias("decoded")).schema
+    return rows.mapInArrow(lambda batches: decode(encode(batches)), schema)
+
+
 def document_tokens(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
     """Number of tokens of every whole text of ``documents``, with digests of
     its ids and of the text decoded from them."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_table(spark, root, "documents")
-    decoded = decode_documents(encode_documents(docs, file, learn_lexicon(docs, file)), file)
+    decoded = encode_and_decode(docs, file, learn_lexicon(docs, file))
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
