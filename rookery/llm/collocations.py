@@ -153,6 +153,8 @@ class PhraseTrie:
         self.size = 0
 
     def add(self, first: np.ndarray, rest: np.ndarray) -> None:
+        if not len(first):
+            return
         order = np.argsort(first, kind="stable")
         first, tails = first[order], rest[order].tolist()
         cuts = np.flatnonzero(np.diff(first, prepend=-1)).tolist()

@@ -44,7 +44,8 @@ une vous
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|object|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?/][^>]*>", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?/][^>]*>", re.I | re.S)
+UNCLOSED = re.compile(r"<(?=/?[a-z])(?!(?:script|style|noscript|template|textarea|svg|iframe|object|title)\b)", re.I)
 NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 BOILERPLATE = re.compile(
@@ -81,6 +82,8 @@ class Block:
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, entities decoded and white space
     reduced to single blanks."""
+    end = page.rfind(">") + 1
+    page = page[:end] + UNCLOSED.sub("&lt;", page[end:])
     blocks: list[Block] = []
     pieces: list[str] = []
     linked = 0
@@ -189,6 +192,26 @@ def _judge_names(blocks: list[Block], sectioned: bool) -> None:
         b.boilerplate = not cleared.issuperset(b.named)
 
 
+def _nearest_labels(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
+    """For each open block, the label of the nearest decided block of its own
+    section, main text winning a tie.  Without one, an open block in a section
+    is text and any other follows the nearest decided block of the page."""
+    best: list[dict[str, tuple[int, bool]]] = [{} for _ in blocks]
+    for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
+        last: dict[object, int] = {}
+        for k in order:
+            for kind, key in (("own", ("section", blocks[k].section)), ("any", None)):
+                if labels[k] is None and key in last:
+                    found = (abs(last[key] - k), not labels[last[key]])
+                    best[k][kind] = min(best[k].get(kind, found), found)
+            if labels[k] is not None:
+                last[None] = k
+                if not blocks[k].boilerplate:
+                    last["section", blocks[k].section] = k
+    return [not b["own"][1] if "own" in b else bool(block.section) or "any" not in b or not b["any"][1]
+            for block, b in zip(blocks, best, strict=True)]
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, its blocks joined by line feeds."""
     blocks = page_blocks(page or "")
@@ -198,19 +221,9 @@ def main_text(page: str | None) -> str:
     if True not in labels:
         labels = [True if label is None and b.linked <= MOST_LINKED * len(b.text) else label
                   for b, label in zip(blocks, labels, strict=True)]
-    decided = [k for k, label in enumerate(labels) if label is not None]
-    kept = []
-    for k, block in enumerate(blocks):
-        label = labels[k]
-        if label is None:
-            own = [j for j in decided if blocks[j].section == block.section and not blocks[j].boilerplate]
-            if own or not block.section:
-                near = min(own or decided, key=lambda j: (abs(j - k), not labels[j]), default=None)
-                label = near is None or labels[near]
-            else:
-                label = True
-        if label:
-            kept.append(block.text)
+    near = _nearest_labels(blocks, labels)
+    kept = [block.text for block, label, other in zip(blocks, labels, near, strict=True)
+            if (other if label is None else label)]
     return "\n".join(kept)
 
 

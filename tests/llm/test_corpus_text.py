@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -234,3 +235,13 @@ def test_lists_read_for_evenly_spread_vectors():
 def test_held_out_fold_is_a_checksum(spark):
     rows = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", toxicity.held_out(5, 0).alias("x")).collect()
     assert all(r["x"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in rows)
+
+
+@pytest.mark.parametrize("page", [
+    '<p>x</p><a title="' + " ".join(f'"w{k}"' for k in range(5000)), "<a href=x " * 20_000,
+    "<article>" + "<p>short</p><p>" + "the text of a page is in the article " * 3 + "</p>" * 20_000,
+    "<article>" + ("<p>short</p><p>" + "the text of a page is in the article " * 3 + "</p>") * 10_000])
+def test_broken_and_long_pages_finish(page):
+    started = time.monotonic()
+    main_text.main_text(page)
+    assert time.monotonic() - started < 10
