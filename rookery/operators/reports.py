@@ -428,3 +428,26 @@ def player_quality_shift(games: DataFrame) -> DataFrame:
         "past_share", F.try_divide(F.col("past_moves").cast("double"), F.col("all_past").cast("double")))
     return shares.select("player", "quality", "new_moves", "past_moves", "new_share", "past_share",
                          (F.col("new_share") - F.col("past_share")).alias("share_change"))
+
+
+def opening_tree(games: DataFrame, min_games: int = 2) -> DataFrame:
+    """Every sequence of first moves that at least ``min_games`` games begin
+    with: ``moves, plies, games`` and the shares of results.
+
+    Only a hash of each beginning is counted at first.  Texts are written out for
+    the beginnings that are shared, and counted exactly; a clash of hashes costs
+    no more than a text in vain.
+    """
+    lines = games.where(F.size("plies") > 0).select("result", F.transform("plies", lambda p: p["san"]).alias("sans"))
+    begun = lines.select("*", F.explode(F.sequence(F.lit(1), F.size("sans"))).alias("plies")).withColumn(
+        "line", F.xxhash64(F.expr("slice(sans, 1, plies)")))
+    shared = begun.groupBy("line").count().where(F.col("count") >= min_games).select("line")
+    counts = begun.join(shared, "line", "left_semi").groupBy(
+        F.expr("array_join(slice(sans, 1, plies), ' ')").alias("moves"), "plies").agg(
+        F.count(F.lit(1)).alias("games"),
+        *[count_if(F.col("result") == label).alias(name) for name, label in (
+            ("white", WHITE_WON), ("draw", DRAWN_RESULT), ("black", BLACK_WON))])
+    return counts.where(F.col("games") >= min_games).select(
+        "moves", "plies", "games", ratio(F.col("white"), F.col("games")).alias("white_win_share"),
+        ratio(F.col("draw"), F.col("games")).alias("draw_share"),
+        ratio(F.col("black"), F.col("games")).alias("black_win_share"))

@@ -215,3 +215,8 @@ def opening_shift(spark: SparkSession, root: str) -> DataFrame:
 def player_quality_shift(spark: SparkSession, root: str) -> DataFrame:
     """Quality of each player's moves in newly polled games against the archive."""
     return reports.player_quality_shift(extended_bronze(spark, root))
+
+
+def opening_tree(spark: SparkSession, root: str, min_games: int = 2) -> DataFrame:
+    """Opening explorer over all sequences of first moves that games share."""
+    return reports.opening_tree(bronze(spark, root), min_games)

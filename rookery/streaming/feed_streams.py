@@ -63,9 +63,9 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
         "source", "msg_id", "topic", "publish_ts", "reason", "payload")
 
 
-def delivered_games(spark: SparkSession, root: str, name: str) -> DataFrame:
+def delivered_games(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """The games of the feed alone, read as a stream, each as last delivered."""
-    stream = accepted_messages(read_table_stream(spark, feed_pattern(root)))
+    stream = accepted_messages(read_table_stream(spark, feed_pattern(root), max_files))
     return latest_deliveries(store_stream(stream, name), "msg_id")
 
 

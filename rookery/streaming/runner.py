@@ -49,10 +49,3 @@ def run_batches(stream: DataFrame, checkpoint: str,
     query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
              .foreachBatch(handle).trigger(availableNow=True).start())
     await_done(query)
-
-
-def run_complete(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Keep ``path`` equal to the full current result of an aggregation."""
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    run_batches(stream, checkpoint, replace, mode="complete")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from rookery.operators.live import order_live_moves, piece_on
 from rookery.sources.archive import game_records
-from rookery.streaming.feed_streams import decoded_stream, hourly_counts, records_roundtrip
-from rookery.streaming.runner import run_complete
+from rookery.streaming.feed_streams import delivered_games, hourly_counts, records_roundtrip
 
 
 def _message(k: int, game: str, day: int):
@@ -32,8 +31,8 @@ def test_late_and_repeated_games_count_once(spark, tmp_path):
         spark.createDataFrame([row], "msg_id long, topic string, kafka_partition int, kafka_offset long, "
                               "publish_ts timestamp, payload string").write.mode("append").parquet(
             f"{root}/game_feed.parquet")
-    run_complete(hourly_counts(decoded_stream(spark, root, max_files=1)), f"{root}/out", f"{root}/checkpoint")
-    assert spark.read.parquet(f"{root}/out").agg(F.sum("games")).first()[0] == 3
+    games = delivered_games(spark, root, "late_and_repeated", max_files=1)
+    assert hourly_counts(games).agg(F.sum("games")).first()[0] == 3
 
 
 def test_moves_without_a_time_are_kept(spark):
