@@ -149,8 +149,8 @@ def latest_records(changes: DataFrame) -> DataFrame:
     return latest.select("index", "game_id", "r.msg_id", "r.publish_ts", "r.termination_type")
 
 
-# A NULL is written as \N and an empty string as "", so both survive the
-# round trip (a text field holding exactly \N would read back as NULL).
+# A NULL is written as \N and an empty string as ""; a text that begins with a
+# backslash gets another one before it, so that no text reads back as NULL.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -163,18 +163,26 @@ CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "ignoreLeadingWhiteSpace
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
+def _each_text(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` made to text columns where they begin with a backslash."""
+    return df.select(*[F.when(F.col(name).startswith("\\"), change(F.col(name))).otherwise(F.col(name)).alias(name)
+                       if kind == "string" else F.col(name) for name, kind in df.dtypes])
+
+
 def records_roundtrip(games: DataFrame, folder: str) -> DataFrame:
     """Write ``games`` as CSV and as JSON record files under ``folder``,
     read each back as a stream of files with the same schema, and return
     the rows read, labelled by format."""
     spark = games.sparkSession
     columns = games.columns
-    games.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{folder}/csv")
+    _each_text(games, lambda text: F.concat(F.lit("\\"), text)).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{folder}/csv")
     games.write.mode("overwrite").options(**JSON_OPTIONS).json(f"{folder}/json")
     parts = []
     for fmt, options in (("csv", CSV_OPTIONS), ("json", JSON_OPTIONS)):
         stream = spark.readStream.schema(games.schema).options(**options).format(fmt) \
             .load(f"{folder}/{fmt}")
+        if fmt == "csv":
+            stream = _each_text(stream, lambda text: F.substr(text, F.lit(2)))
         run_to_files(stream, f"{folder}/read_{fmt}", f"{folder}/checkpoint_{fmt}")
         parts.append(spark.read.schema(games.schema).parquet(f"{folder}/read_{fmt}")
                      .select(F.lit(fmt).alias("format"), *columns))

@@ -54,5 +54,7 @@ def test_many_blank_lines_after_a_game(spark):
 
 
 def test_padded_text_survives_the_round_trip(spark, tmp_path):
-    games = spark.createDataFrame([(" padded ",)], "name string")
-    assert [r["name"] for r in records_roundtrip(games, str(tmp_path)).collect()] == [" padded "] * 2
+    texts = [" padded ", "\\N", "\\\\N", "\\", "", None, 'a "b", c']
+    games = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "k int, name string")
+    found = records_roundtrip(games, str(tmp_path)).orderBy("format", "k").collect()
+    assert [r["name"] for r in found] == texts * 2
