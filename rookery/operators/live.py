@@ -62,6 +62,26 @@ def live_game_state(events: DataFrame) -> DataFrame:
                         "p.wc", "p.bc", F.col("p.event_ts").alias("last_move_ts"))
 
 
+def finished_games(closings: DataFrame, played: DataFrame) -> DataFrame:
+    """One record per closed game, from its last closing event: all its moves in
+    order of time and how many never arrived.
+
+    ``closings`` holds metadata events that close a game and ``played`` the moves
+    of closed games; both may hold repeats.  A move delivered again counts once,
+    as first delivered.
+    """
+    fields = ["white", "black", "speed", "rated", "status", F.col("event_ts").alias("ended_ts"), "turns"]
+    last = closings.where("game_id is not null").groupBy("game_id").agg(
+        F.max_by(F.struct(*fields), F.struct("event_ts", "msg_id")).alias("end"))
+    once = played.groupBy("game_id", "event_ts", "fen").agg(
+        F.min("msg_id").alias("msg_id"), F.min_by(F.struct("lm", "wc", "bc"), "msg_id").alias("m"))
+    moves = once.groupBy("game_id").agg(F.sort_array(F.collect_list(
+        F.struct("event_ts", "msg_id", "m.lm", "fen", "m.wc", "m.bc"))).alias("moves"))
+    listed = F.transform("moves", lambda m: m.dropFields("msg_id"))
+    games = last.join(moves, "game_id", "left").select("game_id", "end.*", F.coalesce(listed, F.array()).alias("moves"))
+    return games.withColumn("missing_moves", F.col("turns") - F.size("moves")).drop("turns")
+
+
 def mover(fen: Column) -> Column:
     """The side that made the move leading to ``fen``: White when Black is to move."""
     return F.when(F.get(F.split(fen, " "), 1) == "b", F.lit("White")).otherwise(F.lit("Black"))

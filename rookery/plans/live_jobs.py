@@ -10,6 +10,7 @@ from rookery.session import fresh_path
 from rookery.sources.lake import read_table
 from rookery.sources.live import (SPLIT_COLUMNS, accepted_events, best_position_evals,
                                   parse_live_feed, rejected_events)
+from rookery.streaming.feed_streams import store_stream
 from rookery.streaming.keyed_state import split_late_moves
 from rookery.streaming.runner import read_table_stream, run_batches, run_to_files
 
@@ -62,6 +63,20 @@ def order_live_moves(spark: SparkSession, root: str, delay_seconds: int = ORDER_
     return live.number_moves(spark.read.schema(split.schema).parquet(f"{out}/moves"))
 
 
+def finished_live_games(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """One record per closed live game, from the stream of moves joined with the
+    stream of metadata.
+
+    The join keeps moves until their game closes and closing events for moves
+    that come later still.
+    """
+    feed = parse_live_feed(read_table_stream(spark, f"{root}/live_feed.parque[t]", max_files)).drop("payload", "received_ts")
+    closing = feed.where("kind = 'metadata' and status <> 'started'")
+    played = feed.where("kind = 'move'").join(closing.select(F.col("game_id").alias("closed")), F.expr("game_id = closed"))
+    return live.finished_games(store_stream(closing, "closed_live_games"),
+                               store_stream(played, "moves_of_closed_live_games"))
+
+
 def on_time_moves(spark: SparkSession, root: str) -> DataFrame:
     ordered = live.order_live_moves(moves(spark, root), ORDER_DELAY_SECONDS)
     return ordered.filter(~F.col("is_late"))

@@ -25,6 +25,7 @@ LIVE_EVENT = T.StructType([
     T.StructField("timestamp", T.StringType()),
     T.StructField("speed", T.StringType()),
     T.StructField("rated", T.BooleanType()),
+    T.StructField("turns", T.IntegerType()),
     T.StructField("status", T.StructType([T.StructField("id", T.IntegerType()),
                                           T.StructField("name", T.StringType())])),
     T.StructField("players", T.StructType([T.StructField("white", _USER),
@@ -57,6 +58,7 @@ def parse_live_feed(raw: DataFrame) -> DataFrame:
         F.when(~move, F.col("e.status.name")).alias("status"),
         F.col("e.speed").alias("speed"),
         F.col("e.rated").alias("rated"),
+        F.col("e.turns").alias("turns"),
         F.col("e.players.white.user.name").alias("white"),
         F.col("e.players.black.user.name").alias("black"),
         F.col("e.players.white.rating").alias("white_rating"),

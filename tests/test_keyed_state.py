@@ -110,3 +110,25 @@ def test_last_delivery_counts_in_feed_reports(spark, folder):
         _after(7200 - 900 * k) for k in range(4)}
     routed = feed_streams.fan_out_finished_games(spark, folder).collect()
     assert [(r.route, r.game_id, r.ts) for r in routed] == [("rated", "a", _after(7200))]
+
+
+def _status(msg_id, game, seconds, status, turns=None):
+    stamp = _after(seconds).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return msg_id, T0, json.dumps({"id": game, "speed": "blitz", "rated": True, "turns": turns, "timestamp": stamp,
+                                   "status": status and {"name": status}, "players": {"white": {"user": {"name": "ann"}}}})
+
+
+def test_closed_live_games_have_all_moves(spark, folder):
+    arrivals = [[_status(1, "g", 0, "started"), _move(2, "g", 20, "f2"), _move(3, "g", 10, "f1"), _move(4, "open", 5, "x")],
+                [_status(5, "g", 60, "resign", 9), _status(6, "g", 50, "mate", 4), _status(7, "bare", 9, "aborted")],
+                [_move(8, "g", 20, "f2"), _move(9, "g", 30, "f3"), _status(10, "open", 9, None), (11, T0, "{cut")]]
+    for rows in arrivals:
+        _append(spark, folder, "live_feed", rows, LIVE)
+    for files in (1, None):
+        games = {r.game_id: r for r in live_jobs.finished_live_games(spark, folder, max_files=files).collect()}
+        assert games.keys() == {"g", "bare"}
+        game = games["g"]
+        assert [(m.event_ts, m.fen, m.lm) for m in game.moves] == [(_after(10 * k), f"f{k}", "e2e4") for k in (1, 2, 3)]
+        assert (game.white, game.black, game.status, game.ended_ts, game.missing_moves) == (
+            "ann", None, "resign", _after(60), 6)
+        assert games["bare"].moves == [] and games["bare"].missing_moves is None
