@@ -9,6 +9,7 @@ trainer draws whole batches.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 
@@ -91,11 +92,17 @@ class TokenBytes:
         return [b"".join([known[c] for c in chunks]) for chunks in split]
 
 
+@functools.lru_cache(maxsize=1)
+def token_bytes(tokenizer_json: str) -> TokenBytes:
+    """The encoder of this process, which keeps its words from task to task."""
+    return TokenBytes(tokenizer_json)
+
+
 def _packer(tokenizer_json: str, end_id: int, longest: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches):
-        tokens = TokenBytes(tokenizer_json)
+        tokens = token_bytes(tokenizer_json)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
