@@ -17,7 +17,7 @@ fragment at a time:
    fragment and summed.
 
 A group of near copies isn't expanded into all its pairs.  The sets that share
-a shingle are first compared with a central one, a few times over; after that
+a shingle are first compared with the most typical one, a few times over; after that
 only pairs between sets that aren't connected yet are compared, so no link that
 matters for a component is missed.
 """
@@ -37,6 +37,7 @@ from rookery.sources.lake import read_table
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COUNTED_FRAGMENTS = 8
+SLICE_BYTES = 1 << 19
 CENTRAL_ROUNDS = 2
 
 
@@ -50,7 +51,7 @@ def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
 def _members(width: int):
     def members(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(part.column("text"), width)
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"),
@@ -64,7 +65,7 @@ def _low_fragments(width: int, share: float):
 
     def low(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(part.column("text"), width)
                 keys = _set_keys(sets)
                 lows = [s[:np.searchsorted(s, top)] for s in sets]
@@ -77,7 +78,7 @@ def _low_fragments(width: int, share: float):
 def _cut(width: int):
     def cut(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(part.column("text"), width)
                 counts = [np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=32) for s in sets]
                 pieces = []
@@ -106,14 +107,13 @@ def _possible(pairs: DataFrame, cuts: DataFrame, percent: int) -> DataFrame:
 
 def _similar(pairs: DataFrame, cuts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose partial overlaps, summed over all fragments,
-    reach the similarity."""
-    pairs = _possible(pairs, cuts, percent)
+    reach the similarity.  Only shingles of sets that lie in a pair are moved."""
+    pairs = stored(_possible(pairs, cuts, percent))
+    chosen = small_side(pairs, pairs.count())
     pieces = cuts.select("set_key", "n", F.posexplode("pieces").alias("fragment", "grams"))
-    left = pieces.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), "fragment",
-                         F.col("grams").alias("grams_a"))
-    right = pieces.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), "fragment",
-                          F.col("grams").alias("grams_b"))
-    return (pairs.join(left, "a").join(right, ["b", "fragment"])
+    left, right = (pieces.select(F.col("set_key").alias(k), F.col("n").alias(f"n_{k}"), "fragment",
+                                 F.col("grams").alias(f"grams_{k}")).join(chosen, k) for k in ("a", "b"))
+    return (left.join(right, ["a", "b", "fragment"])
             .withColumn("part", F.size(F.array_intersect("grams_a", "grams_b")))
             .groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("both"))
             .where(F.col("both") * 100 >= percent * (F.col("n_a") + F.col("n_b") - F.col("both")))
@@ -121,9 +121,10 @@ def _similar(pairs: DataFrame, cuts: DataFrame, percent: int) -> DataFrame:
 
 
 def _rare_first(cuts: DataFrame, percent: int) -> DataFrame:
-    """``(key, set_key, n, place)``: the first shingles of each set, rarest
-    first, of which two similar sets share at least one.  Shingles that no
-    other set holds take their places but are left out."""
+    """``(key, set_key, common, n, place)``: the first shingles of each set,
+    rarest first, of which two similar sets share at least one.  Shingles that
+    no other set holds take their places but are left out.  ``common`` is higher
+    the more sets hold a set's shingles."""
     grams = cuts.select("set_key", "n", F.explode(F.flatten("pieces")).alias("key"))
     counts = grams.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
@@ -131,9 +132,10 @@ def _rare_first(cuts: DataFrame, percent: int) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("ordered"))
             .withColumn("alone", F.col("n") - F.size("ordered"))
             .where(F.col("alone") < first)
-            .select("set_key", "n", "alone", F.posexplode(
+            .withColumn("common", F.expr("aggregate(ordered, 0D, (s, o) -> s + ln(o.sets))") / F.col("n"))
+            .select("set_key", "n", "alone", "common", F.posexplode(
                 F.slice("ordered", F.lit(1), (first - F.col("alone")).cast("int"))).alias("at", "gram"))
-            .select("gram.key", "set_key", F.col("n").cast("int"),
+            .select("gram.key", "set_key", "common", F.col("n").cast("int"),
                     (F.col("alone") + F.col("at")).cast("int").alias("place")))
 
 
@@ -146,34 +148,37 @@ def _near_enough(percent: int):
 
 
 def _still_mixed(keyed: DataFrame) -> DataFrame:
-    """The rows of keys whose sets aren't all connected."""
-    mixed = keyed.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-    return keyed.join(mixed.select("key"), "key")
+    """The rows of keys whose sets aren't all connected, without the central
+    set of each key, which has been compared with all others."""
+    mixed = keyed.groupBy("key").agg(
+        F.min("label").alias("x"), F.max("label").alias("y"),
+        F.max(F.struct("common", "set_key")).getField("set_key").alias("centre")).where("x <> y")
+    return keyed.join(mixed.select("key", "centre"), "key").where("set_key <> centre").drop("centre")
 
 
 def _links(cuts: DataFrame, percent: int) -> DataFrame:
     """Links between sets that connect all sets joined by similar pairs.
 
     In each of ``CENTRAL_ROUNDS`` rounds, the sets of a key are compared with
-    one of them.  Then all pairs that share a key and aren't connected yet are
-    compared.
+    the one whose shingles are the most common: in a group of edited copies that
+    is the text they were made from, or the copy closest to it.  Then all pairs
+    that share a key and aren't connected yet are compared.
     """
     keyed = stored(_rare_first(cuts, percent).withColumn("label", F.col("set_key")))
     links = None
-    for turn in range(CENTRAL_ROUNDS):
+    for _ in range(CENTRAL_ROUNDS):
         centre = keyed.groupBy("key").agg(
-            F.max(F.struct(F.xxhash64("set_key", F.lit(turn)).alias("rank"), "set_key", "n", "place", "label")).alias("c")
+            F.max(F.struct("common", "set_key", "n", "place", "label")).alias("c")
         ).select("key", *[F.col(f"c.{c}").alias(f"{c}_2") for c in ("set_key", "n", "place", "label")])
         found = stored(_similar(_pairs(keyed, centre, percent), cuts, percent))
         links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            break
         label = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("label"))
         keyed = stored(_still_mixed(keyed.drop("label").join(label, "set_key", "left").withColumn(
             "label", F.coalesce("label", "set_key"))))
+        if keyed.isEmpty():
+            return links
     other = keyed.select("key", *[F.col(c).alias(f"{c}_2") for c in ("set_key", "n", "place", "label")])
-    return links.unionByName(stored(_similar(
-        _pairs(keyed, other, percent), cuts, percent)))
+    return links.unionByName(stored(_similar(_pairs(keyed, other, percent), cuts, percent)))
 
 
 def _pairs(keyed: DataFrame, other: DataFrame, percent: int) -> DataFrame:
