@@ -14,14 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rookery.session import checkpoint_dir
+
 RECORD_START = "[Event "
 DEFAULT_BUCKET_LINES = 1 << 20
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop one trailing carriage return and a leading byte-order mark."""
     text = F.regexp_replace(F.regexp_replace("line", r"\r$", ""), r"^\uFEFF", "")
@@ -68,7 +66,8 @@ def land_raw_archive(lines: DataFrame, target: str) -> DataFrame:
     lines unchanged (a trailing carriage return or byte-order mark stays) in
     ``line_id`` order, each ended by a line feed.  The target folder is
     replaced as a whole.  Returns, per file, the lines read back from the
-    landed file next to the source line count.
+    landed file next to the source line count.  They are read before the file
+    gets its final name, since Spark skips names that start with ``_`` or ``.``.
 
     A text file has one writer, so each export file is written by one task;
     different files are written in parallel.
@@ -78,14 +77,11 @@ def land_raw_archive(lines: DataFrame, target: str) -> DataFrame:
               .repartition("_landed")
               .sortWithinPartitions("_landed", "line_id"))
     staged.select("_landed", "line").write.mode("overwrite").partitionBy("_landed").text(target)
+    checkpoint_dir(spark)
+    read_back = (spark.read.schema("value string, _landed string").option("lineSep", "\n").text(target)
+                 .groupBy(F.col("_landed").alias("file_name")).agg(F.count("value").alias("lines")).checkpoint())
     _flatten_partition_folders(spark, target, "_landed")
 
-    landed = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-              .text(target).select(F.input_file_name().alias("_path")))
-    root = _qualified_path(spark, target).rstrip("/") + "/"
-    path = F.url_decode(F.regexp_replace("_path", r"\+", "%2B"))
-    read_back = (landed.groupBy("_path").agg(F.count(F.lit(1)).alias("lines"))
-                 .select(F.substring_index(path, root, -1).alias("file_name"), "lines"))
     source = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("source_lines"))
     joined = source.join(read_back, ["file_name"], "left")
     lines_read = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
@@ -94,14 +90,6 @@ def land_raw_archive(lines: DataFrame, target: str) -> DataFrame:
                          (lines_read == F.col("source_lines")).alias("matched"))
 
 
-def _qualified_path(spark: SparkSession, path: str) -> str:
-    """The path part of ``path`` as the file system qualifies it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().getPath()
-
-
 def _flatten_partition_folders(spark: SparkSession, target: str, column: str) -> None:
     """Move each ``column=<value>/part-*`` file written in this run to
     ``target/<value>`` and remove the emptied folder and Spark's marker."""

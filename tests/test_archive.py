@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rookery.sources.archive import game_records
+from rookery.sources.archive import game_records, land_raw_archive
 
 # Made-up export files for the test: a comment line, a byte-order mark,
 # CRLF endings, extra blank lines and a record spanning many line buckets.
@@ -71,3 +71,16 @@ def test_records_equal_sql_statement(spark, odd_root):
     expected = sorted(tuple(r) for r in con.execute(GAME_RECORDS_SQL).fetchall())
     got = sorted(tuple(r) for r in game_records(spark.read.parquet(path), 50).collect())
     assert got == expected
+
+
+def test_landed_files_with_hidden_and_odd_names(spark, tmp_path):
+    # Made-up file names: hidden ones, one like a number, one with odd characters.
+    names = ["e/_ann.pgn", ".x.pgn", "007", "a b+c=%41.pgn", "_top.pgn"]
+    lines = spark.createDataFrame(
+        [(10 * k + i, name, text) for k, name in enumerate(names) for i, text in enumerate(["\ufeffb", "", "a\r"])],
+        "line_id long, file_name string, line string")
+    got = {r["file_name"]: (r["lines"], r["source_lines"], r["matched"])
+           for r in land_raw_archive(lines, str(tmp_path / "raw")).collect()}
+    assert got == dict.fromkeys(names, (3, 3, True))
+    for name in names:
+        assert (tmp_path / "raw" / name).read_bytes() == "\ufeffb\n\na\r\n".encode()
