@@ -164,7 +164,8 @@ def _looked_up(centroids: np.ndarray, held: np.ndarray, sample: np.ndarray):
 
 
 def _scan(keys, lists: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-    """The best vectors of one chunk of a list for each query that reads it."""
+    """The best vectors of one chunk of a list for each query that reads it;
+    of those that tie at the cut, the ones with the smallest keys."""
     out = {"query": [], "key": [], "score": []}
     if len(lists) and len(queries):
         x = np.stack(lists["vector"].to_numpy()).astype(float)
@@ -174,12 +175,17 @@ def _scan(keys, lists: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
             q = np.stack(part["vector"].to_numpy()).astype(float)
             scores = q @ x.T
             take = min(len(ids), NEAREST + 1)
-            top = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-            row, place = np.nonzero(np.take_along_axis(scores, top, 1) >= part["least"].to_numpy()[:, None])
-            found = top[row, place]
-            out["query"].append(part["key"].to_numpy()[row])
-            out["key"].append(ids[found])
-            out["score"].append(np.einsum("ij,ij->i", q[row], x[found]))
+            cut = -np.partition(-scores, take - 1, axis=1)[:, take - 1]
+            slack = 1e-12 * np.sqrt((q ** 2).sum(1) * (x ** 2).sum(1).max())
+            row, place = np.nonzero(scores >= np.maximum(cut - slack, part["least"].to_numpy())[:, None])
+            exact = np.concatenate([np.zeros(0)] + [
+                np.einsum("ij,ij->i", q[row[k:k + 65536]], x[place[k:k + 65536]]) for k in range(0, len(row), 65536)])
+            order = np.lexsort((ids[place], -exact, row))
+            row, place, exact = row[order], place[order], exact[order]
+            keep = np.arange(len(row)) - np.searchsorted(row, row) < take
+            out["query"].append(part["key"].to_numpy()[row[keep]])
+            out["key"].append(ids[place[keep]])
+            out["score"].append(exact[keep])
     return pd.DataFrame({k: np.concatenate(v) if v else np.zeros(0, float if k == "score" else int)
                          for k, v in out.items()})
 
