@@ -1,13 +1,13 @@
 """Shards balanced in bytes, tokens and rows at once, by vector bin packing.
 
-Rows with equal texts form a group and stay together, unless the group is large
-enough to unbalance a shard; then it is split.  Small groups are joined by hash
+Rows with equal texts form a group and stay together, unless the group is larger
+than a shard; then it is split.  Small groups are joined by hash
 into a bounded number of items.  An item is a vector of bytes, tokens and rows.
 Largest first, each item goes to the shard where the dot product of the vector
 with the shard's remaining capacity is highest.
 
-A group is large when it holds more than one in ``LARGEST_PIECES`` of a shard's
-bytes; there are at most ``shards * LARGEST_PIECES`` such groups.
+A group is an item of its own when it holds more than one in ``LARGEST_PIECES`` of
+a shard's bytes; there are at most ``shards * LARGEST_PIECES`` such groups.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     items = shards * ITEMS_PER_SHARD
     most = (rows.agg(F.sum("size")).first()[0] or 0) / (shards * LARGEST_PIECES)
     large = rows.groupBy("group").agg(*sums).where((F.col("size") > most) & (F.col("rows") > 1)).select(
-        "group", F.least(F.ceil(F.col("size") / max(most, 1)), "rows").alias("pieces")).orderBy("group").collect()
+        "group", F.least(F.ceil(F.col("size") / max(most * LARGEST_PIECES, 1)), "rows").alias("pieces")).orderBy("group").collect()
     first = items + np.cumsum([0, *(r["pieces"] for r in large)])
     split = F.broadcast(spark.createDataFrame(
         [(r["group"], r["pieces"], int(n)) for r, n in zip(large, first)], "group long, pieces long, first long"))

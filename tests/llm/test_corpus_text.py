@@ -134,6 +134,41 @@ def test_shards_are_gapless_and_even(odd_docs):
     assert sharding.shard_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_fill_it(spark):
+    rows = [(k, f"text {k} " * 20) for k in range(900)] + [(1000 + k, "copied words " * 15) for k in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sharding.shard_documents(table, 4).collect()
+    assert len({r["shard"] for r in found if r["doc_id"] >= 1000}) == 1
+    sizes = [sum(r["size"] for r in found if r["shard"] == k) for k in range(4)]
+    assert max(sizes) < 1.15 * min(sizes)
+
+
+def test_edited_copies_are_joined_through_their_original(spark):
+    rng = np.random.default_rng(8)
+    words = [f"w{k}" for k in range(150)]
+    rows = [(0, " ".join(words))]
+    for k in range(1, 300):
+        own = list(words)
+        for place in rng.choice(150, 3, replace=False):
+            own[place] = f"edit{rng.integers(40)}"
+        rows.append((k, " ".join(own)))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(146)} for _, t in rows]
+    parent = list(range(300))
+
+    def root(k):
+        while parent[k] != k:
+            k = parent[k]
+        return k
+
+    for a in range(300):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                parent[max(root(a), root(b))] = min(root(a), root(b))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert got == {k: root(k) for k in range(300)}
+
+
 def test_languages_of_switching_text(spark):
     rng = np.random.default_rng(2)
     make = {"aa": ["kato", "kemi", "kolu", "kira"], "bb": ["zunder", "zilken", "zaft", "zoben"]}
@@ -222,6 +257,19 @@ def test_neighbours_equal_all_products(spark):
     assert hits >= 0.9 * 20 * 130 and set(got) == set(range(0, 2600, 20))
 
 
+def test_tied_neighbours_are_ordered_by_id(spark):
+    x = np.random.default_rng(6).integers(-1, 2, (900, 6)).astype(float)
+    x[:, 0] += 2
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got: dict = {}
+    for r in nearest.nearest_neighbours(table, table.where(F.col("vec_id") % 20 == 0)).orderBy("rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    for q in range(0, 900, 20):
+        score = x @ x[q]
+        best = [k for k in np.lexsort((np.arange(900), -score)).tolist() if k != q][:20]
+        assert got[q] == [(k, score[k]) for k in best]
+
+
 def test_lists_read_for_evenly_spread_vectors():
     x = np.random.default_rng(5).normal(size=(20000, 64))
     x /= np.linalg.norm(x, axis=1)[:, None]
