@@ -127,11 +127,8 @@ def current_streak(recent: DataFrame) -> DataFrame:
 
 def transitions(recent: DataFrame) -> DataFrame:
     """Per game after the first: the previous game's state and this result."""
-    states = streak_states(recent)
-    scanned = sequence_scan(states, PROFILE_KEYS, profile_order(), profile_chunk(), seq=None,
-                            lags={"from_number": (F.col("streak_number"), 1)})
-    return scanned.filter(F.col("seq") > 1).select(
-        *PROFILE_KEYS, F.col("prev_label").alias("from_result"), "from_number",
+    return streak_states(recent).filter(F.col("seq") > 1).select(
+        *PROFILE_KEYS, F.col("prev_label").alias("from_result"), F.col("prev_streak_pos").alias("from_number"),
         F.col("result").alias("to_result"), "seq")
 
 

@@ -127,14 +127,43 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Col
     """Label maximal runs of equal ``label`` values along each sequence.
 
     Adds ``seq``, ``{prefix}_start`` (seq of the run's first row),
-    ``{prefix}_pos`` (1-based position in the run) and ``prev_label``.
-    Two scans: previous label, then the running maximum of run starts.
+    ``{prefix}_pos`` (1-based position in the run), and ``prev_label`` and
+    ``prev_{prefix}_pos`` of the row before (NULL for the first).
+
+    One scan: each chunk is summed up by its length, first and last label and
+    the start of its last run, from which a run that crosses chunks is joined.
     """
-    first = sequence_scan(df.withColumn("_run_label", label), keys, order, chunk,
-                          lags={"prev_label": (F.col("_run_label"), 1)})
-    changed = (F.col("seq") == 1) | ~F.col("_run_label").eqNullSafe(F.col("prev_label"))
-    flagged = first.withColumn("_run_break", F.when(changed, F.col("seq")))
-    second = sequence_scan(flagged, keys, order, chunk, seq=None,
-                           maxes={f"{prefix}_start": (F.col("_run_break"), True)})
-    return (second.withColumn(f"{prefix}_pos", F.col("seq") - F.col(f"{prefix}_start") + 1)
-            .drop("_run_label", "_run_break"))
+    w = Window.partitionBy(_KEY, _CHUNK).orderBy(*order)
+    lrn = F.col(_LRN)
+    local = (df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(_CHUNK, chunk)
+             .withColumn("_label", label)
+             .select("*", F.row_number().over(w).alias(_LRN), F.lag("_label").over(w).alias("_before")))
+    new_run = F.when((lrn > 1) & ~F.col("_label").eqNullSafe(F.col("_before")), lrn)
+    local = local.withColumn("_break", F.max(new_run).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
+        "_break_before", F.lag("_break").over(w))
+
+    summary = local.groupBy(_KEY, _CHUNK).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.max("_break").alias("_last_break"),
+        F.min_by("_label", _LRN).alias("_first"), F.max_by("_label", _LRN).alias("_last"))
+    wc = Window.partitionBy(_KEY).orderBy(_CHUNK)
+    earlier = wc.rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("*", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_c_cnt"),
+                           F.lag("_last").over(wc).alias("_c_label"))
+    opens = F.when((F.col("_c_cnt") == 0) | ~F.col("_first").eqNullSafe(F.col("_c_label")), F.col("_c_cnt") + 1)
+    carry = carry.withColumn("_c_start", F.max(F.coalesce(
+        F.col("_c_cnt") + F.col("_last_break"), opens)).over(earlier))
+    carry = carry.select(F.col(_KEY).alias("_c_key"), F.col(_CHUNK).alias("_c_chunk"), "_c_cnt", "_c_label",
+                         "_c_start", F.coalesce(opens, F.col("_c_start")).alias("_c_lead"))
+
+    out = local.join(carry, F.col(_KEY).eqNullSafe(F.col("_c_key"))
+                     & F.col(_CHUNK).eqNullSafe(F.col("_c_chunk")), "inner")
+    seq = F.col("_c_cnt") + lrn
+    start = F.coalesce(F.col("_c_cnt") + F.col("_break"), F.col("_c_lead"))
+    start_before = F.when(lrn == 1, F.col("_c_start")).otherwise(
+        F.coalesce(F.col("_c_cnt") + F.col("_break_before"), F.col("_c_lead")))
+    return out.select(
+        *[F.col(c) for c in df.columns], seq.alias("seq"), start.alias(f"{prefix}_start"),
+        (seq - start + 1).alias(f"{prefix}_pos"),
+        F.when(lrn == 1, F.col("_c_label")).otherwise(F.col("_before")).alias("prev_label"),
+        (seq - start_before).alias(f"prev_{prefix}_pos"))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rookery.session import build_session
 
@@ -34,3 +37,18 @@ def small_root(data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd_root(data_dir) -> str:
     return os.path.join(data_dir, "odd")
+
+
+def _plain(value):
+    return round(float(value), 8) if isinstance(value, (float, Decimal, int)) else value
+
+
+@pytest.fixture(scope="session")
+def assert_same_rows():
+    """Compares a DataFrame with rows of another engine, in any order."""
+    def check(found, expected: list) -> None:
+        times = {name: F.col(name).cast("timestamp_ntz") for name, kind in found.dtypes if kind == "timestamp"}
+        got, wanted = (Counter(tuple(map(_plain, row)) for row in rows)
+                       for rows in (found.withColumns(times).collect(), expected))
+        assert wanted and got == wanted
+    return check

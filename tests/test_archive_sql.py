@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
-from decimal import Decimal
 
 import duckdb
 import pytest
@@ -32,14 +30,6 @@ def archive(request, spark, data_dir, tmp_path_factory):
     con.close()
 
 
-def _plain(value):
-    return round(float(value), 9) if isinstance(value, (float, Decimal, int)) else value
-
-
-def _rows(rows) -> Counter:
-    return Counter(tuple(map(_plain, row)) for row in rows)
-
-
 @pytest.mark.parametrize("job, sql", [
     (archive_jobs.ply_eval_swings, archive_sql.PLY_EVAL_SWINGS),
     (archive_jobs.move_quality, archive_sql.MOVE_QUALITY),
@@ -66,9 +56,6 @@ def _rows(rows) -> Counter:
     (report_jobs.termination_shares, archive_sql.TERMINATION_SHARES),
     (report_jobs.comeback_wins, archive_sql.COMEBACK_WINS),
 ], ids=lambda x: getattr(x, "__name__", "") if callable(x) else "sql")
-def test_job_equals_plain_sql(spark, archive, job, sql):
+def test_job_equals_plain_sql(spark, archive, job, sql, assert_same_rows):
     root, con = archive
-    found = job(spark, root)
-    times = {name: F.col(name).cast("timestamp_ntz") for name, kind in found.dtypes if kind == "timestamp"}
-    got, expected = _rows(found.withColumns(times).collect()), _rows(con.execute(sql).fetchall())
-    assert expected and got == expected
+    assert_same_rows(job(spark, root), con.execute(sql).fetchall())
