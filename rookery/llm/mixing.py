@@ -120,15 +120,17 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: f
 
 def mixed_texts(docs: DataFrame, mix: DataFrame, seed: int = SEED) -> DataFrame:
     """The mix as rows of ``docs``, one for each copy, in shards that are
-    shuffled locally.  ``doc_id`` must be unique.  A copy with only a
-    document's first words has single blanks between them."""
-    copies = mix.select("doc_id", "size", F.posexplode("copies").alias("turn", "copy"))
+    shuffled locally.  ``doc_id`` must be unique.
+
+    Documents stay whole: a copy of which the mix wants at least half the words is
+    taken, another isn't, so a source misses its target by half a document at
+    most."""
+    copies = mix.select("doc_id", "size", F.posexplode("copies").alias("turn", "copy")).where(
+        2 * F.col("copy.words") >= F.col("size"))
     part = F.pmod(F.xxhash64("doc_id", "turn"), F.lit(mix.agg(
         (F.sum(F.expr("aggregate(copies, 0L, (a, c) -> a + c.words)")) / (SHARDS * PART_WORDS) + 1)
         .cast("long")).first()[0] or 1))
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("copy.words").cast("int"))
-    text = F.when(F.col("copy.words") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("text"))
-    return (docs.join(copies, "doc_id").withColumn("text", text)
+    return (docs.join(copies, "doc_id")
             .repartition(F.col("copy.shard"), part)
             .sortWithinPartitions("copy.shard", F.xxhash64(F.lit(seed), "doc_id", "turn"))
             .select(docs.columns))
