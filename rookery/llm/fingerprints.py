@@ -90,9 +90,10 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of each text, of an edited copy and of the next text.
 
     The edited copy has its last quarter replaced by the beginning of the next
-    document's text, in ascending ``doc_id``.  One row per ``doc_id``: repeated
-    rows count as one document.  Null texts are empty; a null ``doc_id`` comes
-    first; other columns are ignored.
+    document's text, in ascending ``doc_id``.  One row for each given row; rows
+    that share a ``doc_id`` have the same next document, and of several next
+    texts with one ``doc_id`` the smallest counts.  Null texts are empty; a null
+    ``doc_id`` comes first; other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"),
                         F.coalesce("text", F.lit("")).alias("text"))
@@ -104,11 +105,12 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     heads = (marked.join(links.select(F.col("key").alias("for"), F.col("next_key").alias("key"), "quarter"), "key")
              .select(F.col("for").alias("key"), F.expr("left(text, cast(quarter as int))").alias("head"),
                      F.col("print").alias("next_print"))
-             .dropDuplicates(["key"]))
+             .groupBy("key").agg(F.min(F.struct("head", "next_print")).alias("next")).select("key", "next.*"))
     n_chars = F.char_length("text").cast("long")
     edited = (marked.select("key", "text", "print").join(heads, "key")
               .withColumn("n_chars", n_chars)
-              .withColumn("edited", F.concat(F.expr("left(text, cast(n_chars - floor(n_chars / 4) as int))"), "head"))
+              .withColumn("edited", F.concat(F.expr("left(text, cast(n_chars - floor(n_chars / 4) as int))"),
+                                              F.expr("left(head, cast(floor(n_chars / 4) as int))")))
               .withColumn("bits", bits.scalar())
               .withColumn("edited_print", fingerprint("edited", "bits")))
     text_of = "array_join(transform({}, x -> lpad(lower(hex(x)), 16, '0')), '')"
@@ -118,7 +120,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         F.expr(text_of.format("print")).alias("fingerprint"),
         F.expr(text_of.format("edited_print")).alias("edited_fingerprint"),
         likeness("print", "edited_print").alias("near_edited"),
-        likeness("print", "next_print").alias("near_next")).dropDuplicates(["doc_id"])
+        likeness("print", "next_print").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
