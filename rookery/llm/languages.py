@@ -9,7 +9,8 @@ one with the largest expected share of its letters.
 
 The chain of a whole batch is worked through at once: it is cut into blocks,
 the blocks' transfer matrices are multiplied, and exact messages are then
-passed on inside all blocks together.
+passed on inside all blocks together.  With more than ``FEW_LABELS`` languages
+these matrices would fill the memory, so the words are taken one after another.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +33,9 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16
 BLOCK = 64
 TEXTS_PER_LANGUAGE = 400
-TEXT_SAMPLE_CHARS = 4_000
+RUNS_PER_TEXT = 8
+RUN_WORDS = 60
+FEW_LABELS = 32
 SEQUENCES = 6_000
 PASSES = 6
 BATCH_SEQUENCES = 300
@@ -111,15 +114,16 @@ def _messages(local: np.ndarray, opens: np.ndarray, first: np.ndarray, moves: np
     """Forward messages ``m[t] ~ local[t] * (m[t-1] @ moves)``, each of sum 1;
     where ``opens``, ``m[t] ~ local[t] * first``."""
     count, labels = local.shape
-    blocks = -(-count // BLOCK)
-    padded = np.ones((blocks * BLOCK, labels))
+    size = BLOCK if labels <= FEW_LABELS else count
+    blocks = -(-count // size)
+    padded = np.ones((blocks * size, labels))
     padded[:count] = local
-    fresh = np.zeros(blocks * BLOCK, bool)
+    fresh = np.zeros(blocks * size, bool)
     fresh[:count] = opens
-    padded, fresh = padded.reshape(blocks, BLOCK, labels), fresh.reshape(blocks, BLOCK)
+    padded, fresh = padded.reshape(blocks, size, labels), fresh.reshape(blocks, size)
     transfer = np.broadcast_to(np.eye(labels), (blocks, labels, labels))
     restart = np.broadcast_to(first, (blocks, labels, labels))
-    for k in range(BLOCK):
+    for k in range(size if blocks > 1 else 0):
         step = np.where(fresh[:, k, None, None], restart, transfer @ moves) * padded[:, None, k]
         transfer = step / step.sum((1, 2), keepdims=True)
     entry = np.empty((blocks, labels))
@@ -129,7 +133,7 @@ def _messages(local: np.ndarray, opens: np.ndarray, first: np.ndarray, moves: np
         state = state @ transfer[b]
         state = state / state.sum()
     out = np.empty_like(padded)
-    for k in range(BLOCK):
+    for k in range(size):
         entry = np.where(fresh[:, k, None], first, entry @ moves) * padded[:, k]
         entry /= entry.sum(1, keepdims=True)
         out[:, k] = entry
@@ -251,12 +255,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None,
     return rows.mapInArrow(_labeller(model, list(keep)), schema)
 
 
+def text_runs(text: str, key: str) -> Column:
+    """``RUNS_PER_TEXT`` runs of up to ``RUN_WORDS`` words from places all over the
+    column ``text``, drawn by a hash of the column ``key``."""
+    place = f"cast(pmod(xxhash64({key}, j), greatest(size(words) - {RUN_WORDS} + 1, 1)) as int) + 1"
+    runs = f"transform(sequence(1, {RUNS_PER_TEXT}), j -> array_join(slice(words, {place}, {RUN_WORDS}), ' '))"
+    return F.expr(f"element_at(transform(array(split(trim({text}), '[ \\t\\n\\r]+')), words -> {runs}), 1)")
+
+
 def learn_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit on up to ``per_language`` texts of each language in ``lang``, of
-    which the first ``TEXT_SAMPLE_CHARS`` characters are read."""
+    """Fit on runs of words drawn from the whole of up to ``per_language`` texts of
+    each language in ``lang``."""
     rows = labelled_sample(docs.where("text is not null and lang is not null").select(
-        "doc_id", "lang", F.substring("text", 1, TEXT_SAMPLE_CHARS).alias("text")), "lang", per_language, "doc_id")
-    return fit_languages([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
+        "doc_id", "lang", text_runs("text", "doc_id").alias("runs")), "lang", per_language, "doc_id")
+    pairs = [(run, r["lang"]) for r in rows for run in r["runs"]]
+    return fit_languages([run for run, _ in pairs], [lang for _, lang in pairs]) if pairs else None
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -25,14 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rookery.llm.tables import labelled_sample
+from rookery.llm.tables import labelled_sample, stored
 from rookery.llm.textbytes import slices
 from rookery.sources.lake import read_table
 
 PREAMBLE = b"0123456789#+*~0918273645<>[]{}|_"
 DICTIONARY_BYTES = 4096
 TEXTS_PER_LABEL = 2500
-TEXT_SAMPLE_CHARS = 20_000
 TYPICAL = 15.0
 STEPS = 10
 CACHED_WORDS = 300_000
@@ -53,31 +52,15 @@ class ToxicityModel:
     weights: tuple = ()
 
 
-def _ratio(toxic: int, ordinary: int, n_toxic: int, n_ordinary: int) -> float:
-    """Log-likelihood ratio of a word being commoner in toxic texts."""
-    if toxic * n_ordinary <= ordinary * n_toxic:
-        return 0.0
-    share = (toxic + ordinary) / (n_toxic + n_ordinary)
-    out = toxic * math.log(toxic / (n_toxic * share))
-    if ordinary:
-        out += ordinary * math.log(ordinary / (n_ordinary * share))
-    return 2 * out
-
-
-def _dictionary(words: Counter) -> bytes:
-    """The commonest words, those nearest to the end being cheapest to refer to."""
-    out = PREAMBLE
-    for word, _ in sorted(words.items(), key=lambda x: (-x[1], x[0])):
-        longer = b" " + word.encode() + b" " + out
-        if len(longer) > DICTIONARY_BYTES:
-            break
-        out = longer
-    return out
+def _dictionary(words: list[str]) -> bytes:
+    """``words`` behind each other, the first nearest to the end, where it is
+    cheapest to refer to."""
+    return b"".join(b" " + w.encode("utf-8", "replace") + b" " for w in reversed(words)) + PREAMBLE
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     setting = zstandard.ZstdCompressionParameters.from_level(
-        19, source_size=64, dict_size=DICTIONARY_BYTES, min_match=4,
+        19, source_size=64, dict_size=max(DICTIONARY_BYTES, len(content)), min_match=4,
         strategy=zstandard.STRATEGY_BTOPT, write_content_size=False)
     return zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
@@ -110,25 +93,72 @@ class Windows:
         return np.concatenate([np.log1p(above), above / max(1, len(gains)), [best, math.log1p(len(gains))]])
 
 
-def fit_toxicity(texts: list[str], toxic: list[int], toxic_share: float | None = None) -> ToxicityModel:
-    """Make the dictionaries and the curve from labelled texts.
+def _count_words(batches):
+    """Per slice of texts and label, how many texts hold each word and how often."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            texts, times = Counter(), Counter()
+            for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist(), strict=True):
+                found = Counter((toxic, w) for w in WORD.findall(text.lower()))
+                texts.update(found.keys())
+                times.update(found)
+            yield pa.record_batch({
+                "toxic": pa.array([k for k, _ in times], pa.int32()), "word": pa.array([w for _, w in times], pa.string()),
+                "texts": pa.array([texts[x] for x in times], pa.int64()), "times": pa.array(times.values(), pa.int64())})
+
+
+def learn_dictionaries(sample: DataFrame, n_toxic: int, n_ordinary: int) -> tuple[bytes, bytes]:
+    """Dictionaries of toxic and of ordinary wording from the columns ``toxic`` and
+    ``text``.
+
+    The toxic one holds every word that is typical of toxic texts, by the
+    log-likelihood ratio of the texts that hold it; the ordinary one the commonest
+    other words, up to ``DICTIONARY_BYTES``.  Commoner words are nearer to the end.
+    """
+    counts = sample.mapInArrow(_count_words, "toxic int, word string, texts long, times long").groupBy("word").agg(
+        *[F.coalesce(F.sum(F.when(F.col("toxic") == k, F.col(c))), F.lit(0)).alias(f"{c}_{k}")
+          for k in (0, 1) for c in ("texts", "times")])
+    share = (F.col("texts_1") + F.col("texts_0")) / (n_toxic + n_ordinary)
+    parts = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (n * share))).otherwise(0.0)
+             for c, n in (("texts_1", n_toxic), ("texts_0", n_ordinary))]
+    typical = (F.col("texts_1") * n_ordinary > F.col("texts_0") * n_toxic) & (2 * (parts[0] + parts[1]) > TYPICAL)
+    counts = stored(counts.withColumn("typical", typical))
+    toxic = [r["word"] for r in counts.where("typical").orderBy(F.desc("times_1"), "word").collect()]
+    room, ordinary = DICTIONARY_BYTES - len(PREAMBLE), []
+    for r in counts.where("not typical and times_0 > 0").orderBy(F.desc("times_0"), "word").limit(room // 3).collect():
+        room -= len(r["word"].encode("utf-8", "replace")) + 2
+        if room < 0:
+            break
+        ordinary.append(r["word"])
+    return _dictionary(toxic), _dictionary(ordinary)
+
+
+def _profiler(toxic: bytes, ordinary: bytes):
+    def profile(batches):
+        windows = Windows(toxic, ordinary)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                profiles = [windows.profile(t).tolist() for t in part.column("text").to_pylist()]
+                yield pa.record_batch({"toxic": part.column("toxic"),
+                                       "profile": pa.array(profiles, pa.list_(pa.float64()))})
+    return profile
+
+
+def fit_toxicity(sample: DataFrame, toxic_share: float | None = None) -> ToxicityModel:
+    """Make the dictionaries and the curve from the columns ``toxic`` (0 or 1) and
+    ``text`` of a bounded sample, whose texts are read whole.
 
-    ``toxic_share`` is the share of toxic texts where the scores will be used,
-    if the given texts have another.
+    Only words, counts and one profile for each text reach the driver.
+    ``toxic_share`` is the share of toxic texts where the scores will be used, if
+    the sample has another.
     """
-    groups = {0: [], 1: []}
-    for text, label in zip(texts, toxic, strict=True):
-        groups[int(label)].append(WORD.findall(text.lower()))
-    if not groups[0] or not groups[1]:
+    sample = stored(sample.select(F.col("toxic").cast("int"), F.coalesce("text", F.lit("")).alias("text")))
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    if not sizes.get(0) or not sizes.get(1):
         return ToxicityModel()
-    seen = {k: Counter(w for words in v for w in set(words)) for k, v in groups.items()}
-    typical = {w for w, n in seen[1].items()
-               if _ratio(n, seen[0][w], len(groups[1]), len(groups[0])) > TYPICAL}
-    made = [_dictionary(Counter(w for words in groups[k] for w in words if (w in typical) == bool(k)))
-            for k in (1, 0)]
-    windows = Windows(*made)
-    x = np.array([windows.profile(t) for t in texts])
-    y = np.array(toxic, float)
+    made = learn_dictionaries(sample, sizes[1], sizes[0])
+    rows = sorted(map(tuple, sample.mapInArrow(_profiler(*made), "toxic int, profile array<double>").collect()))
+    x, y = np.array([r[1] for r in rows]), np.array([r[0] for r in rows], float)
     centre, spread = x.mean(0), x.std(0) + 1e-9
     z = np.c_[(x - centre) / spread, np.ones(len(x))]
     w = np.zeros(z.shape[1])
@@ -176,8 +206,7 @@ def held_out(modulus: int, rest: int):
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
-    """Fit on up to ``per_label`` toxic and as many ordinary texts, of which
-    the first ``TEXT_SAMPLE_CHARS`` characters are read."""
+    """Fit on up to ``per_label`` toxic and as many ordinary texts."""
     spark = docs.sparkSession
     known = labels.where("doc_id is not null and toxic in (0, 1)").select(
         F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
@@ -185,10 +214,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PE
     if not chosen:
         return ToxicityModel()
     picked = spark.createDataFrame([(r["doc_id"], r["toxic"]) for r in chosen], "doc_id long, toxic int")
-    rows = (docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, TEXT_SAMPLE_CHARS).alias("text"))
-            .join(F.broadcast(picked), "doc_id").orderBy("doc_id", "toxic", "text").collect())
     share = known.agg(F.avg("toxic")).first()[0]
-    return fit_toxicity([r["text"] for r in rows], [r["toxic"] for r in rows], share)
+    return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), share)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

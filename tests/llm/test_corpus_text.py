@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import time
@@ -187,11 +188,39 @@ def test_toxic_words_raise_the_score(spark):
     def text(bad):
         return " ".join([*rng.choice(plain, 40), *["grobulous"] * bad, *rng.choice(plain, 10)])
     labels = [k % 2 for k in range(120)]
-    model = toxicity.fit_toxicity([text(2 * y) for y in labels], labels)
+    model = toxicity.fit_toxicity(spark.createDataFrame([(y, text(2 * y)) for y in labels], "toxic int, text string"))
     docs = _docs(spark, [(1, text(2), "s"), (2, text(0), "s"), (3, None, "s")])
     got = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, model).collect()}
     assert got[1] > 0.5 > got[2] and 0 <= got[3] <= 1
-    assert toxicity.fit_toxicity(["a"], [0]) == toxicity.ToxicityModel()
+    assert toxicity.fit_toxicity(spark.createDataFrame([(0, "a")], "toxic int, text string")) == toxicity.ToxicityModel()
+
+
+def test_toxic_words_at_the_end_of_long_texts_are_learned(spark):
+    rows = [(k, "plain words go on here " * 1500 + ("grobulous grobulous" if k % 2 else "pleasant"), k % 2)
+            for k in range(60)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels)
+    assert b" grobulous " in model.toxic and b" plain " in model.ordinary
+    got = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, model).collect()}
+    assert all((got[k] > 0.5) == bool(y) for k, _, y in rows)
+
+
+def test_language_runs_come_from_the_whole_text(spark):
+    docs = spark.createDataFrame([(k, " ".join(map(str, range(5000)))) for k in range(20)], "doc_id long, text string")
+    runs = [r.split() for row in docs.select(languages.text_runs("text", "doc_id")).collect() for r in row[0]]
+    assert all(len(r) == languages.RUN_WORDS for r in runs)
+    starts = [int(r[0]) for r in runs]
+    assert min(starts) < 500 and max(starts) > 4400
+
+
+def test_messages_of_many_languages_equal_those_in_blocks(monkeypatch):
+    rng = np.random.default_rng(9)
+    local, moves, first = rng.random((300, 5)) + 0.01, rng.random((5, 5)) + 0.01, rng.random(5) + 0.01
+    opens = np.arange(300) % 70 == 0
+    blocks = languages._messages(local, opens, first, moves)
+    monkeypatch.setattr(languages, "FEW_LABELS", 1)
+    assert np.allclose(blocks, languages._messages(local, opens, first, moves))
 
 
 def test_fingerprints_of_equal_and_edited_texts(odd_docs):
@@ -201,6 +230,14 @@ def test_fingerprints_of_equal_and_edited_texts(odd_docs):
     assert got[6]["near_edited"] > 0 and got[1]["n_chars"] == 0
 
 
+def test_every_row_has_a_fingerprint(spark):
+    rows = [(1, "a b c d e f g h"), (1, "other words"), (None, "x"), (None, "y z"), (2, "the next text")]
+    got = fingerprints.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    edited = {t: hashlib.sha256(e.encode()).hexdigest() for t, e in (
+        ("a b c d e f g h", "a b c d e f " + "the"), ("other words", "other wor" + "th"))}
+    assert len(got) == 5 and {r["edited_sha256"] for r in got if r["doc_id"] == 1} == set(edited.values())
+
+
 def test_page_text_without_boilerplate():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Home</a></nav>
       <div class="cookie-notice">We use the cookies of this site.</div>
@@ -239,6 +276,32 @@ def test_longest_url_rule_wins(spark):
     assert got[6][:2] == got[7][:2] == ("", "")
 
 
+def test_learned_url_rules_decide_the_rest(spark):
+    urls = [f"http://{host}/{word}/{k}" for k in range(30) for host, word in (
+        ("a.com", "de"), ("b.com", "fr"), ("c.org", "it"), ("d.net", "de"), ("e.net", "fr"))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r["page_id"]].split("/")[2]: r["verdict"] for r in url_filters.judge_urls(pages).collect()}
+    assert got == {"a.com": "block", "b.com": "allow", "c.org": "allow", "d.net": "block", "e.net": "allow"}
+
+
+def test_common_long_paths_do_not_multiply_rules(spark):
+    path = "/".join(f"part{'abcdefghijklmnopqrstuvwxyz'[k % 26] * (1 + k // 26)}" for k in range(40))
+    urls = [f"http://x{k}.{'org' if k % 2 else 'com/de'}/{path}" for k in range(100)] + ["http://y.net/de/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    started = time.monotonic()
+    assert url_filters.judge_urls(pages).count() == 101
+    assert time.monotonic() - started < 60
+
+
+def test_mixed_documents_stay_whole(spark):
+    rows = [(k, f"line {k}\nand  more\n" * (k % 7 + 1), "ab"[k % 2]) for k in range(60)]
+    docs = _docs(spark, rows)
+    texts = {t for _, t, _ in rows}
+    mixed = [r["text"] for r in mixing.mixed_texts(docs, mixing.mix_documents(docs)).collect()]
+    words = sum(len(t.split()) for _, t, _ in rows)
+    assert set(mixed) <= texts and abs(sum(len(t.split()) for t in mixed) - words) <= 2 * 28
+
+
 def test_neighbours_equal_all_products(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(2600, 8))
