@@ -20,10 +20,12 @@ TAG_LINE_PATTERN = r'(?m)^\[([A-Za-z0-9_]+) "([^"\n]*)"\]$'
 # annotation marks and one optional following comment.
 MOVE_TOKEN_PATTERN = (
     r"\{[^}]*\}"
-    r"|(O-O(?:-O)?[+#]?|[A-Z]?[a-h]?[1-8]?x?[a-h][1-8](?:=[QRBN])?[+#]?)[!?]*"
-    r"(?:\s*\{([^}]*)\})?"
+    r"|(?:O-O(?:-O)?[+#]?|[A-Z]?[a-h]?[1-8]?x?[a-h][1-8](?:=[QRBN])?[+#]?)[!?]*"
+    r"(?:\s*\{[^}]*\})?"
 )
-CLOCK_PATTERN = r"\[%clk\s+(\d+):(\d+)(?::(\d+))?(?:\.\d*)?\]"
+# What can stand between a SAN move and its comment.
+AFTER_SAN = "!? \t\n\x0b\f\r"
+CLOCK_PATTERN = r"\[%clk\s+(\d+:\d+(?::\d+)?)(?:\.\d*)?\]"
 RAW_CLOCK_PATTERN = r"\[%clk\s+([^\]\s]+)\]"
 EVAL_PATTERN = r"\[%eval\s+([^\]\s]+)\]"
 MATE_STEP = 10
@@ -72,21 +74,18 @@ def signed_int(text: Column) -> Column:
 
 
 def move_tokens(moves_text: Column) -> Column:
-    """``array<struct<san, comment>>`` of the SAN moves in movetext order."""
-    sans = F.regexp_extract_all(moves_text, F.lit(MOVE_TOKEN_PATTERN), 1)
-    comments = F.regexp_extract_all(moves_text, F.lit(MOVE_TOKEN_PATTERN), 2)
-    tokens = F.zip_with(sans, comments, lambda s, c: F.struct(s.alias("san"), c.alias("comment")))
-    return F.filter(tokens, lambda t: t["san"] != "")
+    """``array<struct<san, token>>`` of the SAN moves in movetext order; the
+    token is the move with its annotation marks and its comment."""
+    tokens = F.regexp_extract_all(moves_text, F.lit(MOVE_TOKEN_PATTERN), F.lit(0))
+    moves = F.filter(tokens, lambda t: ~t.startswith("{"))
+    return F.transform(moves, lambda t: F.struct(
+        F.rtrim(F.substring_index(t, "{", 1), F.lit(AFTER_SAN)).alias("san"), t.alias("token")))
 
 
 def clock_seconds(comment: Column) -> Column:
     """``[%clk H:M:S]`` or ``[%clk M:S]`` in whole seconds; NULL if absent."""
-    a = F.regexp_extract(comment, CLOCK_PATTERN, 1)
-    b = F.regexp_extract(comment, CLOCK_PATTERN, 2)
-    c = F.regexp_extract(comment, CLOCK_PATTERN, 3)
-    hms = a.cast("int") * 3600 + b.cast("int") * 60 + c.try_cast("int")
-    ms = a.cast("int") * 60 + b.cast("int")
-    return F.when(a == "", F.lit(None).cast("int")).when(c == "", ms).otherwise(hms)
+    parts = F.split(F.regexp_extract(comment, CLOCK_PATTERN, 1), ":")
+    return F.aggregate(parts, F.lit(0), lambda total, part: total * 60 + part.try_cast("int"))
 
 
 def raw_clock(comment: Column) -> Column:
@@ -107,13 +106,16 @@ def san_move_type(san: Column) -> Column:
 
 
 def san_piece(san: Column) -> Column:
-    return (F.when(san.startswith("O-O"), F.lit("King"))
+    """The piece that a SAN move names; a small first letter is a pawn's file."""
+    return (F.when(san >= "a", F.lit("Pawn"))
+            .when(san.startswith("O-O"), F.lit("King"))
             .otherwise(F.coalesce(piece_from_letter(F.substring(san, 1, 1)), F.lit("Pawn"))))
 
 
 def san_destination(san: Column) -> Column:
-    return (F.when(san.startswith("O-O"), F.regexp_replace(san, "[+#]", ""))
-            .otherwise(F.regexp_extract(san, r".*([a-h][1-8])", 1)))
+    """The square that a SAN move ends with, or the castling move itself."""
+    target = F.substring_index(F.rtrim(san, F.lit("+#")), "=", 1)
+    return F.when(san.startswith("O-O"), target).otherwise(F.substring(target, -2, 2))
 
 
 def resolve_mate_evals(plies: Column) -> Column:
@@ -121,8 +123,9 @@ def resolve_mate_evals(plies: Column) -> Column:
     becomes the previous ply's resolved eval plus 10 when n > 0, else minus
     10, so consecutive mate scores accumulate; NULL when there is no
     previous eval.  Input elements carry ``num``, ``is_mate_score`` and
-    ``mate_in``.  One left-to-right fold, with the array as its argument so
-    the plies are computed once."""
+    ``mate_in``.  Games with mate scores take one left-to-right fold; the
+    others keep their numbers.  ``plies`` should be a stored column, since it
+    is read more than once."""
     start = F.struct(F.lit(None).cast("decimal(9,2)").alias("last"),
                      F.array().cast("array<decimal(9,2)>").alias("out"))
 
@@ -132,7 +135,8 @@ def resolve_mate_evals(plies: Column) -> Column:
                  .otherwise((acc["last"] + step_size).cast("decimal(9,2)"))
         return F.struct(value.alias("last"), F.concat(acc["out"], F.array(value)).alias("out"))
 
-    return F.aggregate(plies, start, step, lambda acc: acc["out"])
+    folded = F.aggregate(plies, start, step, lambda acc: acc["out"])
+    return F.when(F.exists(plies, lambda p: p["is_mate_score"]), folded).otherwise(plies["num"])
 
 
 def shifted(arr: Column, by: int) -> Column:

@@ -46,10 +46,9 @@ def game_id(tags: Column, record_text: Column) -> Column:
 
 
 def game_type(event: Column) -> Column:
-    lowered = F.lower(event)
     expr = None
     for word in GAME_TYPE_KEYWORDS:
-        cond = lowered.contains(word)
+        cond = event.rlike(f"(?i){word}")
         label = F.lit(word.capitalize())
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr.otherwise(F.lit(OTHER_GAME_TYPE))
@@ -112,54 +111,38 @@ def game_results(records: DataFrame) -> DataFrame:
     return games.select("game_id", *result_columns(F.col("tags")))
 
 
-def ply_array(record_text: Column, header: Column) -> Column:
-    """The record's plies as ``array<struct<PLY_FIELDS>>``.
-
-    Tokens are SAN moves each with at most one following comment; clocks and
-    evals come from that comment, and mate scores are resolved against the
-    previous ply's eval.
-    """
-    tokens = pgn.move_tokens(pgn.movetext(record_text, header))
-    base = F.transform(tokens, lambda t: F.struct(
+def scored_moves(moves_text: Column) -> Column:
+    """The SAN moves of a movetext with their clocks and evals as written: a
+    number, or a mate score still to be resolved against earlier evals."""
+    read = F.transform(pgn.move_tokens(moves_text), lambda t: F.struct(
         t["san"].alias("san"),
-        pgn.clock_seconds(t["comment"]).alias("clock"),
-        pgn.raw_eval(t["comment"]).alias("_eval_text"),
-    ))
-    scored = F.transform(base, lambda b: F.struct(
-        b["san"].alias("san"),
-        b["clock"].alias("clock"),
-        F.coalesce(b["_eval_text"].startswith("#"), F.lit(False)).alias("is_mate_score"),
-        F.when(b["_eval_text"].startswith("#"),
-               F.substr(b["_eval_text"], F.lit(2)).try_cast("int")).alias("mate_in"),
-        F.when(~b["_eval_text"].startswith("#"),
-               b["_eval_text"].try_cast("decimal(9,2)")).alias("num"),
-    ))
-    return scored
-
-
-def finish_plies(scored: Column, evals: Column) -> Column:
-    def build(p, e):
-        san = p["san"]
-        return F.struct(
-            F.lit(0).alias("ply"),
-            F.lit("").alias("color"),
-            san.alias("san"),
-            p["clock"].alias("clock"),
-            e.alias("eval"),
-            p["mate_in"].alias("mate_in"),
-            pgn.san_move_type(san).alias("move_type"),
-            pgn.san_piece(san).alias("piece"),
-            pgn.san_destination(san).alias("dest"),
-            san.contains("x").alias("is_capture"),
-            san.contains("+").alias("is_check"),
-            san.contains("#").alias("is_mate"),
-        )
-
-    def number(p, i):
-        color = F.when(i % 2 == 0, F.lit("White")).otherwise(F.lit("Black"))
-        return p.withField("ply", i).withField("color", color)
-
-    return F.transform(F.zip_with(scored, evals, build), number)
+        pgn.clock_seconds(t["token"]).alias("clock"),
+        F.regexp_extract(t["token"], pgn.EVAL_PATTERN, 1).alias("eval")))
+    return F.transform(read, lambda m: F.struct(
+        m["san"].alias("san"),
+        m["clock"].alias("clock"),
+        m["eval"].startswith("#").alias("is_mate_score"),
+        F.when(m["eval"].startswith("#"), F.substr(m["eval"], F.lit(2)).try_cast("int")).alias("mate_in"),
+        F.when(m["eval"] != "", m["eval"].try_cast("decimal(9,2)")).alias("num")))
+
+
+def ply(scored: Column, eval_: Column, i: Column) -> Column:
+    """Ply ``i`` of a game as ``struct<PLY_FIELDS>``."""
+    san = scored["san"]
+    return F.struct(
+        i.alias("ply"),
+        F.when(i % 2 == 0, F.lit("White")).otherwise(F.lit("Black")).alias("color"),
+        san.alias("san"),
+        scored["clock"].alias("clock"),
+        eval_.alias("eval"),
+        scored["mate_in"].alias("mate_in"),
+        pgn.san_move_type(san).alias("move_type"),
+        pgn.san_piece(san).alias("piece"),
+        pgn.san_destination(san).alias("dest"),
+        san.contains("x").alias("is_capture"),
+        san.contains("+").alias("is_check"),
+        san.contains("#").alias("is_mate"),
+    )
 
 
 def bronze_games(records: DataFrame) -> DataFrame:
@@ -176,14 +159,15 @@ def typed_games(games: DataFrame) -> DataFrame:
     ``game_id`` of their own."""
     staged = games.select(
         "game_id", "first_line_id", "file_name", "tags",
-        ply_array(F.col("record_text"), F.col("_header")).alias("_scored"))
+        scored_moves(pgn.movetext(F.col("record_text"), F.col("_header"))).alias("_scored"))
     staged = staged.withColumn("_evals", pgn.resolve_mate_evals(F.col("_scored")))
     return staged.select(
         "game_id", "first_line_id", "file_name",
         *header_columns(F.col("tags")),
         *result_columns(F.col("tags")),
         F.ceil(F.size("_scored") / 2).cast("int").alias("total_moves"),
-        finish_plies(F.col("_scored"), F.col("_evals")).alias("plies"),
+        F.transform(F.arrays_zip("_scored", "_evals"),
+                    lambda m, i: ply(m["_scored"], m["_evals"], i)).alias("plies"),
     )
 
 
@@ -226,8 +210,8 @@ def initial_games(records: DataFrame) -> DataFrame:
 
     def side(tok: Column) -> Column:
         return F.struct(tok["san"].alias("san"),
-                        pgn.raw_eval(tok["comment"]).alias("eval"),
-                        pgn.raw_clock(tok["comment"]).alias("clock"))
+                        pgn.raw_eval(tok["token"]).alias("eval"),
+                        pgn.raw_clock(tok["token"]).alias("clock"))
 
     whites = F.filter(tokens, lambda tok, i: i % 2 == 0)
     blacks = F.filter(tokens, lambda tok, i: i % 2 == 1)

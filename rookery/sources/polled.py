@@ -59,7 +59,7 @@ def _moves(text: Column) -> Column:
         _move_type(t["san"]).alias("move_type"),
         pgn.san_destination(t["san"]).alias("field"),
         t["san"].alias("pgn_notation"),
-        pgn.clock_seconds(t["comment"]).alias("seconds_left"),
+        pgn.clock_seconds(t["token"]).alias("seconds_left"),
         t["san"].contains("+").alias("is_check")))
 
 

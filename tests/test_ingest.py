@@ -93,3 +93,9 @@ def test_initial_games_keep_pairs_with_white_eval(records):
     assert [m.move_number for m in row.moves] == [1, 2]
     assert row.moves[1].white.eval == "#2" and row.moves[0].black.clock == "0:00:14.7"
     assert row.result_token == "1-0" and row.partition_date == "2025.03.02"
+
+
+def test_each_ply_is_matched_by_few_patterns(records):
+    """Every regular expression inside a lambda runs once for each ply."""
+    plan = ingest.typed_games(ingest.unique_games(records))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(lambda") <= 2
