@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.chess import WHITE_WON, BLACK_WON, day_period, piece_score
 from rookery.functions.time import utc_hour
-from rookery.functions.chess import QUALITIES
-from rookery.operators.silver import COUNTERS, annotate_plies
+from rookery.operators.silver import COUNTERS, piece_counters, ply_rows
 
 WIN, LOSS, DRAW = "Win", "Loss", "Draw"
 
@@ -62,18 +61,14 @@ def piece_scores(bronze: DataFrame) -> DataFrame:
     and colour), so no join is needed, and since a game's plies sit in one
     partition the partial aggregate collapses them before the shuffle.
     """
-    sides = F.array(side_struct("White"), side_struct("Black"))
-    per_side = bronze.select("game_id", "start_ts", annotate_plies(F.col("plies")).alias("plies"),
-                             F.inline(sides))
-    plies = per_side.select("game_id", "start_ts", "color", "player", "outcome",
-                            F.explode(F.filter("plies", lambda p: p["color"] == F.col("color")))
-                            .alias("p"))
-    counts = plies.groupBy("game_id", "color", F.col("p.piece").alias("piece"), "player",
-                           "outcome", "start_ts").agg(
-        F.count(F.lit(1)).alias("moves"),
-        *[F.count(F.when(F.col("p.quality") == q, 1)).alias(q.lower()) for q in QUALITIES],
-        F.count(F.when(F.col("p.is_capture"), 1)).alias("captures"),
-        F.count(F.when(F.col("p.is_check"), 1)).alias("checks"))
+    def own(white: Column, black: Column) -> Column:
+        return F.when(F.col("color") == "White", white).otherwise(black)
+
+    plies = ply_rows(bronze, "game_id", "start_ts", "white", "black", "result")
+    counts = plies.groupBy(
+        "game_id", "color", "piece", own(F.col("white"), F.col("black")).alias("player"),
+        own(side_outcome(F.col("result"), "White"), side_outcome(F.col("result"), "Black")).alias("outcome"),
+        "start_ts").agg(*piece_counters())
     return counts.select(
         "game_id", "color", "piece", "player", "outcome", *COUNTERS,
         piece_score(F.col).alias("score"), "start_ts")

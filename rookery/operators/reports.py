@@ -20,7 +20,7 @@ from rookery.functions.chess import DRAW as DRAWN_RESULT
 from rookery.functions.time import day_chunk, utc_date, utc_hour
 from rookery.operators.players import WIN, LOSS, DRAW
 from rookery.operators.sequence import runs, sequence_scan
-from rookery.operators.silver import annotate_plies
+from rookery.operators.silver import ply_rows
 
 MEASURES = [("win", "white_win"), ("loss", "black_win"), ("draw", "draw")]
 
@@ -414,7 +414,7 @@ def player_quality_shift(games: DataFrame) -> DataFrame:
 
     Players without moves in new games are left out."""
     rated = games.where(F.exists("plies", lambda p: p["eval"].isNotNull()))
-    moves = rated.select("source", "white", "black", F.inline(annotate_plies(F.col("plies")))).select(
+    moves = ply_rows(rated, "source", "white", "black").select(
         (F.col("source") == "api").alias("new"), "quality",
         F.when(F.col("color") == "White", F.col("white")).otherwise(F.col("black")).alias("player"))
     counts = moves.groupBy("player").agg(

@@ -1,8 +1,11 @@
 """Silver features: per-ply swings and qualities, per-game statistics.
 
-Every feature here reads the game's own ply array (previous ply = element
-``i - 1``, the same colour's previous ply = element ``i - 2``), so the silver
-tables are built with projections only: no window, no join, no shuffle.
+Every feature compares a ply with earlier ones of its game (previous ply =
+element ``i - 1`` of the ply array, the same colour's previous ply = element
+``i - 2``).  The arrays are zipped with shifted copies of themselves and
+exploded, so each ply row brings what it is compared with and no window is
+needed.  Statistics are hash aggregates: a game's plies are counted where they
+are read, and only its few summed rows are shuffled.
 """
 
 from __future__ import annotations
@@ -36,6 +39,59 @@ def lead_change(eval_: Column, prev: Column) -> Column:
     return F.when(changed, F.lit(1)).otherwise(F.lit(0))
 
 
+def ply_rows(games: DataFrame, *keep: str | Column, outer: bool = False) -> DataFrame:
+    """One row per ply of bronze ``games``: the ``keep`` columns, the ply's own
+    fields, ``prev_eval``, ``swing``, ``lead_change``, ``quality`` and ``spent``.
+    With ``outer``, a game without plies has one row of NULL features.
+
+    ``spent`` is the clock time used: the colour's previous clock minus this
+    one, or the whole clock after a missing reading."""
+    kept = games.select(*keep, "plies", shifted(F.col("plies.eval"), 1).alias("_evals"),
+                        shifted(F.col("plies.clock"), 2).alias("_clocks"))
+    names = [c for c in kept.columns if c not in ("plies", "_evals", "_clocks")]
+    explode = F.explode_outer if outer else F.explode
+    rows = kept.select(*names, explode(F.arrays_zip("plies", "_evals", "_clocks")).alias("_z")).select(
+        *names, "_z.plies.*", F.col("_z._evals").alias("prev_eval"), F.col("_z._clocks").alias("_clock"))
+    exists = F.col("ply").isNotNull()
+    swing = eval_swing(F.col("eval"), F.col("prev_eval"), F.col("color"))
+    spent = (F.when(F.col("clock").isNull(), F.lit(None).cast("int"))
+             .when(F.col("_clock").isNull(), F.col("clock"))
+             .otherwise(F.col("_clock") - F.col("clock")))
+    return (rows.withColumns({"swing": F.when(exists, swing), "spent": spent,
+                              "lead_change": F.when(exists, lead_change(F.col("eval"), F.col("prev_eval")))})
+            .withColumn("quality", F.when(exists, move_quality(F.col("swing")))).drop("_clock"))
+
+
+def piece_counters() -> list[Column]:
+    """Moves, quality counts, captures and checks of a group of ply rows."""
+    return [F.count("ply").alias("moves"),
+            *[F.count(F.when(F.col("quality") == q, 1)).alias(q.lower()) for q in QUALITIES],
+            F.count(F.when(F.col("is_capture"), 1)).alias("captures"),
+            F.count(F.when(F.col("is_check"), 1)).alias("checks")]
+
+
+def eval_sums() -> list[Column]:
+    """Eval statistics of a group of ply rows, in a form that can be summed up further."""
+    return [F.sum("lead_change").alias("lead_changes"), F.max("eval").alias("max_white_advantage"),
+            F.min("eval").alias("max_black_advantage"),
+            F.sum((F.col("swing") * 100).cast("bigint")).alias("_cents"), F.count("swing").alias("_swings"),
+            F.max("swing").alias("max_eval_swing")]
+
+
+def avg_eval_swing() -> Column:
+    return F.when(F.col("_swings") > 0, F.col("_cents").cast("double") / F.col("_swings") / 100.0).alias(
+        "avg_eval_swing")
+
+
+def time_sums(spent: str) -> list[Column]:
+    """Clock time used by each colour in a group of rows; NULL without a reading."""
+    return [F.sum(F.when(F.col("color") == color, F.col(spent))).alias(f"{color.lower()}_time_played")
+            for color in ("White", "Black")]
+
+
+TOTAL_TIME = "white_time_played + black_time_played as total_time_played"
+
+
 def annotate_plies(plies: Column) -> Column:
     """Add ``prev_eval``, ``swing``, ``lead_change`` and ``quality`` to every
     element of a bronze ply array."""
@@ -129,38 +185,34 @@ def rating_bands(bronze: DataFrame) -> DataFrame:
 
 
 def ply_eval_swings(bronze: DataFrame) -> DataFrame:
-    annotated = bronze.select("game_id", F.inline(annotate_plies(F.col("plies"))))
-    return annotated.select("game_id", "ply", "color", "eval", "prev_eval", "swing", "lead_change")
+    return ply_rows(bronze, "game_id").select(
+        "game_id", "ply", "color", "eval", "prev_eval", "swing", "lead_change")
 
 
 def move_qualities(bronze: DataFrame) -> DataFrame:
-    annotated = bronze.select("game_id", F.inline(annotate_plies(F.col("plies"))))
-    return annotated.select("game_id", "ply", "color", "piece", "swing", "quality")
+    return ply_rows(bronze, "game_id").select("game_id", "ply", "color", "piece", "swing", "quality")
 
 
-def game_eval_stats(bronze: DataFrame) -> DataFrame:
-    games = with_annotated_plies(bronze).filter(F.size("plies") > 0)
-    return games.select("game_id", *eval_stats_columns(F.col("plies")))
+def game_eval_stats(bronze: DataFrame, outer: bool = False) -> DataFrame:
+    """Lead changes, extreme evals and swings per game; with ``outer`` also for
+    games without plies, as NULL."""
+    sums = ply_rows(bronze, "game_id", outer=outer).groupBy("game_id").agg(*eval_sums())
+    return sums.select("game_id", "lead_changes", "max_white_advantage", "max_black_advantage",
+                       avg_eval_swing(), "max_eval_swing")
 
 
-def game_time_stats(bronze: DataFrame) -> DataFrame:
-    games = bronze.filter(F.size("plies") > 0)
-    return games.select("game_id", *time_stats_columns(F.col("plies")))
+def game_time_stats(bronze: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
+    """Clock time used per colour and in total, with the games' ``keep`` columns."""
+    sums = ply_rows(bronze, "game_id", *keep, outer=outer).groupBy("game_id", *keep).agg(*time_sums("spent"))
+    return sums.selectExpr("*", TOTAL_TIME)
 
 
 def game_piece_stats(bronze: DataFrame) -> DataFrame:
-    games = with_annotated_plies(bronze)
-    sides = F.array(
-        F.struct(F.lit("White").alias("color"), piece_stats(F.col("plies"), "White").alias("pieces")),
-        F.struct(F.lit("Black").alias("color"), piece_stats(F.col("plies"), "Black").alias("pieces")))
-    per_side = games.select("game_id", F.inline(sides))
-    return per_side.select("game_id", "color", F.inline("pieces")).select(
-        "game_id", "color", "piece", *COUNTERS)
+    return ply_rows(bronze, "game_id").groupBy("game_id", "color", "piece").agg(*piece_counters())
 
 
 def game_styles(bronze: DataFrame) -> DataFrame:
-    games = with_annotated_plies(bronze).select("game_id", *eval_stats_columns(F.col("plies")))
-    return games.select(
+    return game_eval_stats(bronze, outer=True).select(
         "game_id", "avg_eval_swing", "max_eval_swing", "lead_changes",
         game_style(F.col("avg_eval_swing"), F.col("max_eval_swing"), F.col("lead_changes"))
         .alias("style"))

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.functions.chess import game_style
 from rookery.operators import reports, silver
 from rookery.operators.material import material_deficits
 from rookery.operators.players import side_struct, piece_scores as piece_score_rows, player_games
@@ -110,11 +109,8 @@ def piece_slumps(spark: SparkSession, root: str) -> DataFrame:
 
 def styled(spark: SparkSession, root: str) -> DataFrame:
     """Bronze games with their playing style."""
-    games = silver.with_annotated_plies(bronze(spark, root))
-    stats = silver.eval_stats_columns(F.col("plies"))
-    with_stats = games.select("*", *stats)
-    return with_stats.withColumn("style", game_style(
-        F.col("avg_eval_swing"), F.col("max_eval_swing"), F.col("lead_changes")))
+    games = bronze(spark, root)
+    return games.drop("plies").join(silver.game_styles(games), "game_id")
 
 
 def player_style_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -183,8 +179,7 @@ def termination_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def time_played_summary(spark: SparkSession, root: str) -> DataFrame:
     """Clock time used per game, summarised per game type."""
-    games = bronze(spark, root)
-    timed = games.select("game_type", "start_ts", *silver.time_stats_columns(F.col("plies")))
+    timed = silver.game_time_stats(bronze(spark, root), "game_type", "start_ts", outer=True)
     return reports.time_played_summary(timed)
 
 

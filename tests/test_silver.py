@@ -1,4 +1,4 @@
-"""In-row silver features against exploded, grouped formulations."""
+"""Silver features against plain window and grouping formulations."""
 
 from __future__ import annotations
 
@@ -62,3 +62,11 @@ def test_piece_scores_match_piece_stats(spark, odd_root):
                                          "checks")
     stats = silver.game_piece_stats(bronze)
     assert scores.exceptAll(stats).count() == 0 and stats.exceptAll(scores).count() == 0
+
+
+def test_ply_features_are_compiled(spark, odd_root):
+    """Lambdas over arrays are interpreted node by node, which took most of the time."""
+    bronze = _bronze(spark, odd_root)
+    for feature in (silver.game_piece_stats, silver.game_styles, silver.ply_eval_swings):
+        plan = feature(bronze)._jdf.queryExecution().optimizedPlan().toString()
+        assert "lambdafunction" not in plan.split("InMemoryRelation")[0], feature.__name__
