@@ -92,89 +92,6 @@ def time_sums(spent: str) -> list[Column]:
 TOTAL_TIME = "white_time_played + black_time_played as total_time_played"
 
 
-def annotate_plies(plies: Column) -> Column:
-    """Add ``prev_eval``, ``swing``, ``lead_change`` and ``quality`` to every
-    element of a bronze ply array."""
-    def add(p, before):
-        prev = before["eval"]
-        swing = eval_swing(p["eval"], prev, p["color"])
-        return (p.withField("prev_eval", prev).withField("swing", swing)
-                .withField("lead_change", lead_change(p["eval"], prev))
-                .withField("quality", move_quality(swing)))
-    return F.zip_with(plies, shifted(plies, 1), add)
-
-
-def with_annotated_plies(bronze: DataFrame) -> DataFrame:
-    return bronze.withColumn("plies", annotate_plies(F.col("plies")))
-
-
-def _cents(x: Column) -> Column:
-    return (x * 100).cast("bigint")
-
-
-def eval_stats_columns(plies: Column) -> list[Column]:
-    """Per-game eval statistics over an annotated ply array (NULL without plies)."""
-    has = F.size(plies) > 0
-    swings = F.filter(F.transform(plies, lambda p: p["swing"]), lambda s: s.isNotNull())
-    swing_cents = F.aggregate(swings, F.lit(0).cast("bigint"), lambda a, s: a + _cents(s))
-    return [
-        F.when(has, F.aggregate(plies, F.lit(0).cast("bigint"),
-                                lambda a, p: a + p["lead_change"])).alias("lead_changes"),
-        F.array_max(F.transform(plies, lambda p: p["eval"])).alias("max_white_advantage"),
-        F.array_min(F.transform(plies, lambda p: p["eval"])).alias("max_black_advantage"),
-        F.when(F.size(swings) > 0,
-               swing_cents.cast("double") / F.size(swings) / 100.0).alias("avg_eval_swing"),
-        F.array_max(swings).alias("max_eval_swing"),
-    ]
-
-
-def time_stats_columns(plies: Column) -> list[Column]:
-    """Clock time used per colour: each ply adds the colour's previous clock
-    minus its clock, or its whole clock after a missing reading."""
-    def spent(p, before):
-        prev_clock = before["clock"]
-        used = (F.when(p["clock"].isNull(), F.lit(None).cast("int"))
-                .when(prev_clock.isNull(), p["clock"])
-                .otherwise(prev_clock - p["clock"]))
-        return F.struct(p["color"].alias("color"), used.alias("spent"))
-
-    spends = F.zip_with(plies, shifted(plies, 2), spent)
-
-    def total(color: str) -> Column:
-        own = F.filter(spends, lambda s: (s["color"] == color) & s["spent"].isNotNull())
-        return F.when(F.size(own) > 0,
-                      F.aggregate(own, F.lit(0).cast("bigint"), lambda a, s: a + s["spent"]))
-
-    white, black = total("White"), total("Black")
-    return [white.alias("white_time_played"), black.alias("black_time_played"),
-            (white + black).alias("total_time_played")]
-
-
-def piece_stats(plies: Column, color: str) -> Column:
-    """One entry per piece this colour moved: moves, quality counts,
-    captures and checks, sorted by piece.  One pass over the plies adds
-    each of the colour's plies to its piece's counters."""
-    zero = F.lit(0).cast("bigint")
-    start = F.array(*[F.struct(F.lit(pc).alias("piece"), *[zero.alias(c) for c in COUNTERS])
-                      for pc in PIECES])
-    flag = lambda cond: F.when(cond, 1).otherwise(0)
-    increments = F.transform(
-        F.filter(plies, lambda p: p["color"] == color),
-        lambda p: F.struct(p["piece"].alias("piece"), F.lit(1).alias("moves"),
-                           *[flag(p["quality"] == q).alias(q.lower()) for q in QUALITIES],
-                           flag(p["is_capture"]).alias("captures"),
-                           flag(p["is_check"]).alias("checks")))
-
-    def add(acc, inc):
-        def bump(s):
-            summed = F.struct(s["piece"].alias("piece"),
-                              *[(s[c] + inc[c]).alias(c) for c in COUNTERS])
-            return F.when(s["piece"] == inc["piece"], summed).otherwise(s)
-        return F.transform(acc, bump)
-
-    return F.filter(F.aggregate(increments, start, add), lambda s: s["moves"] > 0)
-
-
 def rating_columns(white_elo: Column, black_elo: Column) -> list[Column]:
     avg = (white_elo.cast("double") + black_elo.cast("double")) / 2
     return [avg.alias("avg_rating"), rating_band(avg).alias("elo_category")]
@@ -236,15 +153,24 @@ def silver_daily(bronze: DataFrame) -> DataFrame:
 
 def silver_games(bronze: DataFrame) -> DataFrame:
     """One row per game: headers, rating band, eval, clock and piece
-    statistics; ratings and time control are dropped."""
-    games = with_annotated_plies(bronze)
-    plies = F.col("plies")
-    return games.select(
+    statistics; ratings and time control are dropped.
+
+    Plies are summed per game, colour and piece, and those sums per game."""
+    pieces = ply_rows(bronze, "game_id").groupBy("game_id", "color", "piece").agg(
+        *piece_counters(), *eval_sums(), F.sum("spent").alias("_spent"))
+    entry = F.struct("piece", *COUNTERS)
+    sides = {f"{color.lower()}_pieces": F.sort_array(F.collect_list(F.when(F.col("color") == color, entry)))
+             for color in ("White", "Black")}
+    stats = pieces.groupBy("game_id").agg(
+        F.sum("lead_changes").alias("lead_changes"), F.max("max_white_advantage").alias("max_white_advantage"),
+        F.min("max_black_advantage").alias("max_black_advantage"), F.sum("_cents").alias("_cents"),
+        F.sum("_swings").alias("_swings"), F.max("max_eval_swing").alias("max_eval_swing"),
+        *time_sums("_spent"), *[found.alias(name) for name, found in sides.items()])
+    headers = bronze.select(
         "game_id", "game_type", "total_moves", "start_ts", "is_rated", "opening", "eco",
         "white", "black", "result", "white_diff", "black_diff",
-        rating_columns(F.col("white_elo"), F.col("black_elo"))[1],
-        *eval_stats_columns(plies),
-        *time_stats_columns(plies),
-        piece_stats(plies, "White").alias("white_pieces"),
-        piece_stats(plies, "Black").alias("black_pieces"),
-    )
+        rating_columns(F.col("white_elo"), F.col("black_elo"))[1])
+    return headers.join(stats, "game_id", "left").select(
+        *headers.columns, "lead_changes", "max_white_advantage", "max_black_advantage", avg_eval_swing(),
+        "max_eval_swing", "white_time_played", "black_time_played", F.expr(TOTAL_TIME),
+        *[F.coalesce(name, F.array().cast(stats.schema[name].dataType)).alias(name) for name in sides])

@@ -67,6 +67,17 @@ def test_piece_scores_match_piece_stats(spark, odd_root):
 def test_ply_features_are_compiled(spark, odd_root):
     """Lambdas over arrays are interpreted node by node, which took most of the time."""
     bronze = _bronze(spark, odd_root)
-    for feature in (silver.game_piece_stats, silver.game_styles, silver.ply_eval_swings):
+    for feature in (silver.game_piece_stats, silver.silver_games, silver.game_styles, silver.ply_eval_swings):
         plan = feature(bronze)._jdf.queryExecution().optimizedPlan().toString()
         assert "lambdafunction" not in plan.split("InMemoryRelation")[0], feature.__name__
+
+
+def test_silver_games_keep_games_without_plies(spark, odd_root):
+    bronze = _bronze(spark, odd_root)
+    games = silver.silver_games(bronze)
+    assert games.count() == bronze.count()
+    empty = games.join(bronze.where(F.size("plies") == 0).select("game_id"), "game_id").collect()
+    assert empty
+    for game in empty:
+        assert game.white_pieces == [] and game.black_pieces == []
+        assert game.lead_changes is None and game.avg_eval_swing is None and game.total_time_played is None
