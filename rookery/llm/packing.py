@@ -10,6 +10,7 @@ trainer draws whole batches.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 
@@ -19,17 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rookery.llm.textbytes import slices
+from rookery.llm.textbytes import slices, text_buffers
+from rookery.llm.word_automaton import cut_words
 from rookery.sources.lake import read_table
 
 LONGEST = 2048
 END_ID = 1
-CACHED_CHUNKS = 300_000
+CACHED_PIECES = 400_000
 PIECE_COLUMNS = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
-PROBES = ("Probe", "reading", "X", "Unbelievably", "qzxv", "Übergröße", "garçon")
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PROBES = ("Probe.", "reading", "X", "Unbelievably!", "qzxv", "Übergröße", "garçon", 'A1b23,(c)-"D".', "4.56")
 _BLANK = re.compile(r"[ \t\n\r]+")
+_LATIN = re.compile(r"[a-zà-öø-ÿ]+").fullmatch
 
 
 def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
@@ -50,17 +52,19 @@ def _byte_letters() -> dict[int, str]:
 class TokenBytes:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
-    The tokenizer drops white space and never joins what it separates, so each
-    chunk between blanks is encoded once and remembered.  If it also lower-cases
-    and parts words from marks, which is tried out first, Latin words go straight
-    to its merge rules; that takes a third of the time.
+    Texts are cut into words, marks and digits; each distinct one is encoded once
+    and remembered.  Latin words go straight to the tokenizer's merge rules.  A
+    tokenizer that joins what is cut there, or tells capitals from small letters,
+    which is tried out first, gets whole chunks between blanks instead.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, bytes] = {"": b""}
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._letters = _byte_letters()
-        self._direct = all(self._word(w.lower()) + self._full(["."])[0] == self._full([w + "."])[0] for w in PROBES)
+        self._direct = all(b"".join(self._merged(cut_words(pa.array([p]))[0].to_pylist())) == self._full([p])[0]
+                           for p in PROBES)
 
     def _word(self, word: str) -> bytes:
         if not word.isascii():
@@ -71,25 +75,35 @@ class TokenBytes:
         return [np.array(code.ids, "<u4").tobytes()
                 for code in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    def _learn(self, chunks: set[str]) -> None:
-        known = self._known
-        plain = {c: m for c in chunks if (m := _PLAIN.fullmatch(c))} if self._direct else {}
-        rest = list((chunks - plain.keys()) | ({m[2] for m in plain.values()} - known.keys()))
-        known.update(zip(rest, self._full(rest), strict=True))
-        for chunk, m in plain.items():
-            word = m[1].lower()
-            if word not in known:
-                known[word] = self._word(word)
-            known[chunk] = known[word] + known[m[2]]
+    def _merged(self, pieces: list[str]) -> list[bytes]:
+        others = [p for p in pieces if not _LATIN(p)]
+        codes = dict(zip(others, self._full(others), strict=True))
+        return [codes[p] if p in codes else self._word(p) for p in pieces]
+
+    def _codes(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces.  Those not met for long are forgotten."""
+        recent, older = self._recent, self._older
+        new = [p for p in pieces if p not in recent]
+        unseen = [p for p in new if p not in older]
+        recent.update((p, older[p]) for p in new if p in older)
+        recent.update(zip(unseen, (self._merged if self._direct else self._full)(unseen), strict=True))
+        codes = [recent[p] for p in pieces]
+        if len(recent) > CACHED_PIECES // 2:
+            self._recent, self._older = {}, recent
+        return codes
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_BLANK.split(t) for t in texts]
-        known = self._known
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
-            known[""] = b""
-        self._learn({c for chunks in split for c in chunks if c not in known})
-        return [b"".join([known[c] for c in chunks]) for chunks in split]
+        if self._direct:
+            pieces, bounds = cut_words(pa.array(texts, pa.string()))
+        else:
+            chunks = [_BLANK.split(t) for t in texts]
+            pieces = pa.array([c for own in chunks for c in own], pa.string())
+            bounds = np.cumsum([0, *map(len, chunks)])
+        coded = pieces.dictionary_encode()
+        codes = pa.array(self._codes(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        places, body = text_buffers(codes)
+        cuts, body = places[bounds].tolist(), body.tobytes()
+        return [body[a:b] for a, b in itertools.pairwise(cuts)]
 
 
 @functools.lru_cache(maxsize=1)

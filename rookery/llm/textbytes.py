@@ -52,7 +52,7 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = texts.combine_chunks()
     if texts.null_count:
         texts = texts.fill_null("")
-    wide = pa.types.is_large_string(texts.type)
+    wide = texts.type in (pa.large_string(), pa.large_binary())
     _, offsets, data = texts.buffers()
     kind = np.int64 if wide else np.int32
     if not len(texts):
