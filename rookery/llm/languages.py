@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rookery.llm.tables import labelled_sample
+from rookery.llm.tables import labelled_sample, map_texts
 from rookery.llm.textbytes import mix, slices, text_buffers
 from rookery.llm.toxicity import held_out
 from rookery.sources.lake import read_table
@@ -39,7 +39,7 @@ FEW_LABELS = 32
 SEQUENCES = 6_000
 PASSES = 6
 BATCH_SEQUENCES = 300
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _FOLD = np.zeros(256, np.uint64)
 _FOLD[97:123] = np.arange(97, 123)
@@ -252,7 +252,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None,
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_has_letter"))
     schema = T.StructType([*docs.select(*keep).schema.fields, T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(_labeller(model, list(keep)), schema)
+    return map_texts(rows, _labeller(model, list(keep)), schema)
 
 
 def text_runs(text: str, key: str) -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.llm.components import connected_components
-from rookery.llm.tables import small_side, stored
+from rookery.llm.tables import map_texts, small_side, stored
 from rookery.llm.textbytes import mix, shingle_sets, slices
 from rookery.sources.lake import read_table
 
@@ -201,9 +201,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
     columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    members = stored(texts.mapInArrow(_members(width), "doc_id long, n_shingles long, set_key long"))
+    members = stored(map_texts(texts, _members(width), "doc_id long, n_shingles long, set_key long"))
     share = min(1.0, 1.5 * (100 - percent) / 100)
-    alone = (texts.mapInArrow(_low_fragments(width, share), "shingle long, set_key long")
+    alone = (map_texts(texts, _low_fragments(width, share), "shingle long, set_key long")
              .groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
              .where("set_key = other").groupBy("set_key").agg(F.count("*").alias("alone")))
     sets = members.where("n_shingles > 0").groupBy("set_key").agg(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rookery.llm.tables import map_texts
 from rookery.llm.textbytes import slices, text_buffers
 from rookery.llm.word_automaton import cut_words
 from rookery.sources.lake import read_table
@@ -149,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return (rows.mapInArrow(_packer(tokenizer_json, end_id, longest), PIECE_COLUMNS)
+    return (map_texts(rows, _packer(tokenizer_json, end_id, longest), PIECE_COLUMNS)
             .withColumn("sequence_id", F.monotonically_increasing_id()))
 
 

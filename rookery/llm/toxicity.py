@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rookery.llm.tables import labelled_sample, stored
+from rookery.llm.tables import labelled_sample, map_texts, stored
 from rookery.llm.textbytes import slices
 from rookery.sources.lake import read_table
 
@@ -115,7 +115,7 @@ def learn_dictionaries(sample: DataFrame, n_toxic: int, n_ordinary: int) -> tupl
     log-likelihood ratio of the texts that hold it; the ordinary one the commonest
     other words, up to ``DICTIONARY_BYTES``.  Commoner words are nearer to the end.
     """
-    counts = sample.mapInArrow(_count_words, "toxic int, word string, texts long, times long").groupBy("word").agg(
+    counts = map_texts(sample, _count_words, "toxic int, word string, texts long, times long").groupBy("word").agg(
         *[F.coalesce(F.sum(F.when(F.col("toxic") == k, F.col(c))), F.lit(0)).alias(f"{c}_{k}")
           for k in (0, 1) for c in ("texts", "times")])
     share = (F.col("texts_1") + F.col("texts_0")) / (n_toxic + n_ordinary)
@@ -157,7 +157,7 @@ def fit_toxicity(sample: DataFrame, toxic_share: float | None = None) -> Toxicit
     if not sizes.get(0) or not sizes.get(1):
         return ToxicityModel()
     made = learn_dictionaries(sample, sizes[1], sizes[0])
-    rows = sorted(map(tuple, sample.mapInArrow(_profiler(*made), "toxic int, profile array<double>").collect()))
+    rows = sorted(map(tuple, map_texts(sample, _profiler(*made), "toxic int, profile array<double>").collect()))
     x, y = np.array([r[1] for r in rows]), np.array([r[0] for r in rows], float)
     centre, spread = x.mean(0), x.std(0) + 1e-9
     z = np.c_[(x - centre) / spread, np.ones(len(x))]
@@ -197,7 +197,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     """
     rows = docs.select(*dict.fromkeys([*keep, "text"]))
     schema = T.StructType([*docs.select(*keep).schema.fields, T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(_scorer(model, list(keep)), schema)
+    return map_texts(rows, _scorer(model, list(keep)), schema)
 
 
 def held_out(modulus: int, rest: int):

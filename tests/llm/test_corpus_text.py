@@ -12,6 +12,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +29,7 @@ from rookery.llm import (
     toxicity,
     url_filters,
 )
+from rookery.llm.tables import map_texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, score int, key int"
 
@@ -103,6 +105,16 @@ def test_token_bytes_of_awkward_texts():
         tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_long_texts_reach_workers_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    rows = spark.range(0, 300, 1, 1).selectExpr("repeat('word ', 20000) as text")
+    found = [r["size"] for r in map_texts(rows, sizes, "size long").collect()]
+    assert sum(found) >= 300 * 100_000 and max(found) < 6_000_000
+
+
 def test_targets_stop_at_three_times_the_size():
     got = mixing.source_targets({"a": 100, "b": 1, "c": 10, None: 9})
     assert got["b"] == 3 and got["c"] == 30
