@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import time
@@ -105,6 +106,17 @@ def test_token_bytes_of_awkward_texts():
         tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_merged_together_get_the_tokenizers_ids():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as f:
+        merger = packing.WordMerger(json.load(f)["model"])
+    letters = np.random.default_rng(3).choice(list("aaeeinorstthzéß"), (3000, 12))
+    words = ["a", "aaaa", *("".join(row[:1 + k % 12]) for k, row in enumerate(letters))]
+    tokenizer = Tokenizer.from_file(file)
+    assert merger.merge(pa.array(words)).to_pylist() == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert merger.merge(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_long_texts_reach_workers_in_small_batches(spark):
     def sizes(batches):
         for batch in batches:
