@@ -6,9 +6,13 @@ hashes: first of words and of pairs of neighbours, then of those triples whose
 pairs are frequent.  Hashes that reach the least frequency become bit maps of
 bounded size.  The last pass counts the phrases found there, word for word, in a
 trie of word ids: under the first word lies a hash container for the rest, which
-bursts into one container for each second word when it grows large.  When a task
-holds too many phrases, it writes its largest subtrees out as sorted runs, which
-Spark merges.
+bursts into one container for each second word when it grows large.  When a trie
+holds too many phrases, its largest subtrees are set aside as arrays, which the
+task merges before it sends them on.
+
+Most frequent phrases occur in most tasks, so each pass sends its counts in sorted
+blocks, one for each part of the hashes, instead of a row for each phrase.  Spark
+brings the blocks of a part together, opens them and sums there.
 
 A clash of hashes or a full bit map only lets more phrases into the trie; counts
 stay exact.
@@ -24,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookery.llm.tables import small_side, stored
+from rookery.llm.tables import map_texts, small_side, stored
 from rookery.llm.textbytes import mix, slices, text_buffers, word_hashes
 from rookery.sources.lake import read_table
 
@@ -33,7 +37,9 @@ KEPT_SHARE = 50
 TOP = 2000
 BURST = 20_000
 HELD_PHRASES = 400_000
+HELD_ASIDE = 1_500_000
 HELD_HASHES = 2_000_000
+PARTS_PER_PARTITION = 4
 MOST_BITS = 1 << 28
 UNKNOWN = "und"
 
@@ -107,11 +113,20 @@ def _word_codes(words: pa.StringArray) -> np.ndarray:
     return out
 
 
-def _hash_counts(maps: list[np.ndarray]):
+def _blocks(part: np.ndarray, *columns: pa.Array) -> list[pa.Array]:
+    """The distinct values of the sorted ``part``, and for each the list of its
+    values in every column."""
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    bounds = pa.array(np.append(starts, len(part)), pa.int32())
+    return [pa.array(part[starts], pa.int32()), *[pa.ListArray.from_arrays(bounds, c) for c in columns]]
+
+
+def _hash_counts(maps: list[np.ndarray], parts: int):
     """Counts of the hashes that the next bit map is made of."""
     def summed(held):
         keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([pa.array(keys.view(np.int32)), pa.array(n.astype(np.int32))], ["key", "n"])
+        return pa.record_batch(_blocks((keys.astype(np.int64) * parts) >> 32, pa.array(keys.view(np.int32)),
+                                       pa.array(n.astype(np.int32))), ["part", "keys", "n"])
 
     def count(batches):
         held = []
@@ -127,10 +142,16 @@ def _hash_counts(maps: list[np.ndarray]):
     return count
 
 
+def _parts(rows: DataFrame) -> int:
+    return PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _frequent_bits(rows: DataFrame, maps: list[np.ndarray], least: int) -> np.ndarray:
     """A bit map of the hashes that occur at least ``least`` times: about 16
     bits for each, ``MOST_BITS`` at most."""
-    counts = rows.mapInArrow(_hash_counts(maps), "key int, n int").groupBy("key").agg(F.sum("n").alias("n"))
+    blocks = map_texts(rows, _hash_counts(maps, _parts(rows)), "part int, keys array<int>, n array<int>")
+    counts = blocks.repartition("part").selectExpr("part", "inline(arrays_zip(keys, n)) as (key, n)").groupBy(
+        "part", "key").agg(F.sum("n").alias("n"))
     frequent = stored(counts.where(F.col("n") >= least).select("key"))
     size = min(MOST_BITS, 1 << max(10, (16 * frequent.count()).bit_length()))
     filled = (frequent.groupBy(F.shiftright(F.col("key").bitwiseAND(size - 1), 6).alias("place"))
@@ -201,15 +222,15 @@ def _flat(box) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _PhraseCounter:
-    """One task's tries, one for each group, and the ids of the words in them."""
+    """One task's tries, one for each group, the ids of the words in them, and the
+    phrases set aside."""
 
     def __init__(self):
-        self.clear()
-
-    def clear(self) -> None:
         self.ids: dict[str, int] = {}
         self.tries: dict[str, PhraseTrie] = {}
         self.totals: Counter = Counter()
+        self.aside: dict[str, list] = {}
+        self.held = 0
 
     def add(self, found: _Words) -> None:
         seen = np.unique(found.codes[found.one])
@@ -227,34 +248,57 @@ class _PhraseCounter:
     def size(self) -> int:
         return sum(t.size for t in self.tries.values())
 
-    def runs(self, most: int):
-        """Sorted runs of whole subtrees, until each group holds ``most``."""
-        words = pa.array(["", *self.ids], pa.string())
+    def set_aside(self, most: int) -> None:
+        """Take whole subtrees out of the tries, until each holds ``most``."""
         for name, trie in self.tries.items():
             found = list(trie.take(most))
             if found:
                 first = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
-                rest, n = (np.concatenate([f[k] for f in found]) for k in (1, 2))
-                columns = [words.take(pa.array(ids)) for ids in (first, rest >> 32, rest & _LOW)]
-                yield pa.table([pa.repeat(pa.scalar(name, pa.string()), len(n)), *columns, pa.array(n)],
-                               ["group", "a", "b", "c", "n"]).sort_by([(k, "ascending") for k in "abc"])
+                self.aside.setdefault(name, []).append((first, *(np.concatenate([f[k] for f in found]) for k in (1, 2))))
+                self.held += len(first)
 
-
-def _phrase_counts(maps: list[np.ndarray]):
+    def blocks(self, parts: int):
+        """The phrases set aside, summed and in order, as one text for each part."""
+        words = pa.array(["", *self.ids], pa.string())
+        order = pc.sort_indices(words)
+        place = np.empty(len(words), np.int64)
+        place[order.to_numpy()] = np.arange(len(words))
+        words = words.take(order)
+        codes = _word_codes(words)
+        for name, runs in self.aside.items():
+            first, rest, n = (np.concatenate([r[k] for r in runs]) for k in range(3))
+            first, second = place[first], place[rest >> 32]
+            part = (mix(codes[first] * np.uint64(3) + codes[second]) >> np.uint64(32)).astype(np.int64) * parts >> 32
+            head, tail = (part << 32) + first, (second << 32) + place[rest & _LOW]
+            by = np.lexsort((tail, head))
+            head, tail = head[by], tail[by]
+            new = np.flatnonzero((np.diff(head, prepend=-1) != 0) | (np.diff(tail, prepend=-1) != 0))
+            n, head, tail = np.add.reduceat(n[by], new), head[new], tail[new]
+            phrases = pc.binary_join_element_wise(
+                *[words.take(pa.array(k)) for k in (head & _LOW, tail >> 32, tail & _LOW)], " ")
+            part, phrases, n = _blocks(head >> 32, phrases, pa.array(n))
+            yield pa.record_batch([part, pa.repeat(pa.scalar(name, pa.string()), len(part)), pc.binary_join(phrases, "\n"), n],
+                                  ["part", "group", "phrases", "n"])
+        self.aside, self.held = {}, 0
+
+
+def _phrase_counts(maps: list[np.ndarray], parts: int):
     def count(batches):
         counter = _PhraseCounter()
         for batch in batches:
             for part in slices(batch, "text"):
                 counter.add(_Words(part, maps))
                 if counter.size() > HELD_PHRASES:
-                    for run in counter.runs(HELD_PHRASES // 4 // len(counter.tries)):
-                        yield from run.to_batches(10_000)
-        for run in counter.runs(0):
-            yield from run.to_batches(10_000)
+                    counter.set_aside(HELD_PHRASES // 4 // len(counter.tries))
+                if counter.held > HELD_ASIDE:
+                    yield from counter.blocks(parts)
+        counter.set_aside(0)
+        yield from counter.blocks(parts)
         names = list(counter.totals)
-        blank = pa.array([""] * len(names), pa.string())
-        yield pa.record_batch([pa.array(names, pa.string()), blank, blank, blank,
-                               pa.array([counter.totals[k] for k in names], pa.int64())], ["group", "a", "b", "c", "n"])
+        yield pa.record_batch([pa.array([0] * len(names), pa.int32()), pa.array(names, pa.string()),
+                               pa.array(["  "] * len(names), pa.string()),
+                               pa.array([[counter.totals[k]] for k in names], pa.list_(pa.int64()))],
+                              ["part", "group", "phrases", "n"])
     return count
 
 
@@ -269,9 +313,12 @@ def count_phrases(docs: DataFrame, group: str, least: int = LEAST) -> DataFrame:
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col(group).cast("string"), F.lit(UNKNOWN)).alias("group"))
     maps = [_frequent_bits(rows, [], least)]
     maps.append(_frequent_bits(rows, maps, least))
-    counts = rows.mapInArrow(_phrase_counts(maps), "group string, a string, b string, c string, n long")
-    return stored(counts.groupBy("group", "a", "b", "c").agg(F.sum("n").alias("n")).where(
-        (F.col("n") >= least) | (F.col("a") == "")))
+    blocks = map_texts(rows, _phrase_counts(maps, _parts(rows)), "part int, group string, phrases string, n array<long>")
+    counts = blocks.repartition("part").selectExpr(
+        "part", "group", "inline(arrays_zip(split(phrases, '\n'), n)) as (phrase, n)").groupBy(
+        "part", "group", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "  "))
+    words = F.split("phrase", " ")
+    return stored(counts.select("group", *[words[k].alias(name) for k, name in enumerate("abc")], "n"))
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:
@@ -282,13 +329,10 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     """
     size = counts.count()
     parts = counts.select(*[F.col(k).alias(f"_{k}") for k in ("group", "a", "b", "c", "n")])
-    cuts = counts.where("b <> ''").select("*", F.explode(F.expr(
-        "if(c = '', array(struct(1 as k, a as l1, '' as l2, b as r1, '' as r2)), array("
-        "struct(1 as k, a as l1, '' as l2, b as r1, c as r2), struct(2 as k, a as l1, b as l2, c as r1, '' as r2)))")
-        ).alias("cut")).select("*", "cut.*").drop("cut")
-    for side in "lr":
+    cuts = counts.where("b <> ''").withColumn("k", F.explode(F.expr("if(c = '', array(1), array(1, 2))")))
+    for side, first, second in (("l", "a", "if(k = 1, '', b)"), ("r", "if(k = 1, b, c)", "if(k = 1, c, '')")):
         cuts = cuts.join(small_side(parts, size), (F.col("group") == F.col("_group")) & (
-            F.col(f"{side}1") == F.col("_a")) & (F.col(f"{side}2") == F.col("_b")) & (F.col("_c") == "")).withColumn(
+            F.expr(first) == F.col("_a")) & (F.expr(second) == F.col("_b")) & (F.col("_c") == "")).withColumn(
             side, F.col("_n")).drop("_group", "_a", "_b", "_c", "_n")
     exact = "cast({} as decimal(19,0))".format
     score = F.expr(f"cast(cast(1000000 * {exact('n')} * {exact('n')} as decimal(38,0)) div "
