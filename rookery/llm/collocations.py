@@ -113,12 +113,15 @@ def _word_codes(words: pa.StringArray) -> np.ndarray:
     return out
 
 
-def _blocks(part: np.ndarray, *columns: pa.Array) -> list[pa.Array]:
-    """The distinct values of the sorted ``part``, and for each the list of its
-    values in every column."""
+def _blocks(part: np.ndarray, values: pa.Array, n: np.ndarray) -> list[pa.Array]:
+    """The distinct values of ``part``, and for each the lists of its ``values`` and
+    of their counts ``n``.  Equal counts lie together, which compresses well."""
+    by = np.lexsort((n, part))
+    part = part[by]
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     bounds = pa.array(np.append(starts, len(part)), pa.int32())
-    return [pa.array(part[starts], pa.int32()), *[pa.ListArray.from_arrays(bounds, c) for c in columns]]
+    return [pa.array(part[starts], pa.int32()), *[
+        pa.ListArray.from_arrays(bounds, column) for column in (values.take(pa.array(by)), pa.array(n[by]))]]
 
 
 def _hash_counts(maps: list[np.ndarray], parts: int):
@@ -126,7 +129,7 @@ def _hash_counts(maps: list[np.ndarray], parts: int):
     def summed(held):
         keys, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.record_batch(_blocks((keys.astype(np.int64) * parts) >> 32, pa.array(keys.view(np.int32)),
-                                       pa.array(n.astype(np.int32))), ["part", "keys", "n"])
+                                       n.astype(np.int32)), ["part", "keys", "n"])
 
     def count(batches):
         held = []
@@ -276,7 +279,7 @@ class _PhraseCounter:
             n, head, tail = np.add.reduceat(n[by], new), head[new], tail[new]
             phrases = pc.binary_join_element_wise(
                 *[words.take(pa.array(k)) for k in (head & _LOW, tail >> 32, tail & _LOW)], " ")
-            part, phrases, n = _blocks(head >> 32, phrases, pa.array(n))
+            part, phrases, n = _blocks(head >> 32, phrases, n)
             yield pa.record_batch([part, pa.repeat(pa.scalar(name, pa.string()), len(part)), pc.binary_join(phrases, "\n"), n],
                                   ["part", "group", "phrases", "n"])
         self.aside, self.held = {}, 0
