@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rookery.llm.tables import stored
+from rookery.llm.tables import map_texts, stored
 from rookery.llm.textbytes import slices, text_buffers
 from rookery.session import fresh_path
 from rookery.sources.lake import read_table
@@ -149,23 +149,29 @@ class Lexicon:
 
 
 def _word_counts(batches):
-    """Counts of a task's words, sent on whenever many are held."""
-    held: Counter = Counter()
+    """Counts of a task's words, summed in Arrow tables, where a word takes only
+    its bytes, and sent on whenever many are held."""
+    held, rows, most = [], 0, HELD_WORDS
 
-    def rows():
-        return pa.record_batch([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
+    def summed() -> pa.Table:
+        sums = pa.concat_tables(held).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        return sums.select(["word", "n_sum"]).rename_columns(["word", "n"])
 
     for batch in batches:
         for part in slices(batch, "text"):
-            counts = cut_words(part.column("text"))[0].value_counts()
-            words, numbers = counts.field(0), counts.field(1)
+            words, numbers = cut_words(part.column("text"))[0].value_counts().flatten()
             short = pc.less_equal(pc.binary_length(words), 64)
-            for word, n in zip(words.filter(short).to_pylist(), numbers.filter(short).to_pylist(), strict=True):
-                held[word] += n
-            if len(held) > HELD_WORDS:
-                yield rows()
-                held.clear()
-    yield rows()
+            held.append(pa.table({"word": words.filter(short), "n": numbers.filter(short)}))
+            rows += held[-1].num_rows
+            if rows > most:
+                held = [summed()]
+                rows = held[0].num_rows
+                if rows > HELD_WORDS:
+                    yield from held[0].to_batches()
+                    held, rows = [], 0
+                most = rows + HELD_WORDS
+    if held:
+        yield from summed().to_batches()
 
 
 def learn_lexicon(docs: DataFrame, tokenizer_file: str, most: int = LEXICON_WORDS) -> str:
@@ -174,7 +180,7 @@ def learn_lexicon(docs: DataFrame, tokenizer_file: str, most: int = LEXICON_WORD
 
     The lexicon's size only changes how fast texts are encoded, never the ids.
     """
-    counts = stored(docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(
+    counts = stored(map_texts(docs.select("text"), _word_counts, "word string, n long").groupBy("word").agg(
         F.sum("n").alias("n")).where("n > 1"))
     least, held = 2, 0
     for r in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
@@ -200,7 +206,9 @@ def _share_file(spark: SparkSession, content: bytes) -> str:
     return name
 
 
+@lru_cache(maxsize=1)
 def _load_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer, built once in each process for all steps and tasks."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -269,14 +277,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon_name: str, ke
     """
     rows = docs.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
     schema = docs.select(*keep, F.array(F.lit(0)).alias("ids")).schema
-    return rows.mapInArrow(_encoder(_read_text(tokenizer_file), lexicon_name), schema)
+    return map_texts(rows, _encoder(_read_text(tokenizer_file), lexicon_name), schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its ``ids``, special tokens
     included."""
     schema = encoded.withColumn("decoded", F.lit("")).schema
-    return encoded.mapInArrow(_decoder(_read_text(tokenizer_file)), schema)
+    return map_texts(encoded, _decoder(_read_text(tokenizer_file)), schema)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, lexicon_name: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -286,7 +294,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, lexicon_name: str, k
     encode, decode = _encoder(tokenizer_json, lexicon_name), _decoder(tokenizer_json)
     rows = docs.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
     schema = docs.select(*keep, F.array(F.lit(0)).alias("ids"), F.lit("").alias("decoded")).schema
-    return rows.mapInArrow(lambda batches: decode(encode(batches)), schema)
+    return map_texts(rows, lambda batches: decode(encode(batches)), schema)
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -152,6 +152,31 @@ def test_encoding_equals_the_tokenizer(spark, tokenizer_file):
         none, tokenizer_file, word_automaton.learn_lexicon(none, tokenizer_file)).count() == 0
 
 
+def test_long_texts_are_encoded_in_small_batches(spark, tokenizer_file, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"ids": pa.array([[batch.nbytes]], pa.list_(pa.int32()))})
+
+    monkeypatch.setattr(word_automaton, "_encoder", lambda *_: sizes)
+    docs = spark.newSession().range(0, 300, 1, 1).selectExpr("repeat('word ', 20000) as text")
+    found = [r["ids"][0] for r in word_automaton.encode_documents(docs, tokenizer_file, "", ()).collect()]
+    assert sum(found) >= 300 * 100_000 and max(found) < 6_000_000
+
+
+@pytest.mark.parametrize("held", [3, 40, 10_000])
+def test_word_counts_add_up_however_few_are_held(monkeypatch, held):
+    rng = random.Random(held)
+    texts = [" ".join(f"{rng.choice('abcdefgh')}{rng.choice('xyz')}" for _ in range(30)) for _ in range(200)]
+    monkeypatch.setattr(word_automaton, "HELD_WORDS", held)
+    got = Counter()
+    for counts in word_automaton._word_counts(
+            pa.record_batch({"text": [*texts[k:k + 10], None, "w" * 65]}) for k in range(0, 200, 10)):
+        for word, n in zip(*counts.to_pydict().values(), strict=True):
+            got[word] += n
+    assert got == Counter(" ".join(texts).split())
+    assert not list(word_automaton._word_counts([]))
+
+
 def test_automaton_is_minimal_and_finds_its_words(tmp_path):
     words = sorted({a + b for a in ("", "un", "re") for b in ("do", "doing", "tie", "tied", "ties")}, key=str.encode)
     parts = word_automaton.compile_automaton([w.encode() for w in words])
